@@ -16,9 +16,13 @@ from relgraph.functions.joins import broadcast_if_small
 
 LINE_KEY = ["file_name", "line_no"]
 
-# The longest dictionary entry raw matching accepts, in code points.
+# The longest dictionary entry the join-based raw matching accepts, in code points.
 MAX_RAW_NAME_CHARS = 256
 
+# The most entries compiled into one matching pattern; the pattern is shipped
+# with every task, so its size is bounded.  Larger dictionaries use the join.
+MAX_PATTERN_NAMES = 100_000
+
 
 def token_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY) -> DataFrame:
     """One row per U+0020-separated piece that equals a dictionary entry.
@@ -31,19 +35,104 @@ def token_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY) -> DataFram
             .select(*key, F.col("pos").cast("int"), "name"))
 
 
-def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY) -> DataFrame:
+def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY,
+                      max_pattern_names: int = MAX_PATTERN_NAMES) -> DataFrame:
     """Leftmost-longest, non-overlapping substring matches of dictionary entries.
 
+    Returns ``key + [start, name]`` with a 0-based code-point ``start``.
+
+    The dictionary is compiled into one regular expression shaped as a trie
+    (see :func:`trie_pattern`), so a line is scanned once, inside the JVM, in
+    the task that read it: no row per character, no shuffle.  The entries are
+    brought to the driver only to build that pattern, and only after their
+    number has been checked; a larger dictionary is matched by
+    :func:`raw_text_mentions_by_join` instead.
+    """
+    probe = names.select("name").limit(max_pattern_names + 1).collect()
+    if len(probe) > max_pattern_names:
+        return raw_text_mentions_by_join(lines, names, key)
+    entries = [r[0] for r in probe if r[0]]
+    if not entries:
+        return _no_matches(lines, key)
+    # Group 1 is the text between the previous match and this one, group 2 the
+    # match.  \G anchors each match at the end of the previous one, so a line
+    # is scanned once; the compiled pattern is cached per task.
+    pattern = r"(?s)\G(.*?)(" + trie_pattern(entries) + ")"
+    gaps = F.regexp_extract_all(F.col("line"), F.lit(pattern), 1)
+    found = F.regexp_extract_all(F.col("line"), F.lit(pattern), 2)
+    # start(i) = code points of all gaps and matches before match i, plus gap i.
+    steps = F.arrays_zip(gaps.alias("gap"), found.alias("name"))
+    placed = F.aggregate(
+        steps,
+        F.struct(F.lit(0).alias("at"),
+                 F.array().cast("array<struct<start:int,name:string>>").alias("out")),
+        lambda acc, x: F.struct(
+            (acc["at"] + F.length(x["gap"]) + F.length(x["name"])).alias("at"),
+            F.array_append(acc["out"], F.struct((acc["at"] + F.length(x["gap"])).alias("start"),
+                                                x["name"].alias("name"))).alias("out")),
+        lambda acc: acc["out"])
+    return (lines.where(F.col("line").isNotNull() & (F.length("line") > 0))
+            .select(*key, F.explode(placed).alias("m"))
+            .select(*key, F.col("m.start").cast("int").alias("start"), F.col("m.name").alias("name")))
+
+
+def trie_pattern(entries) -> str:
+    """A Java regular expression matching exactly the given strings, built as a trie.
+
+    Every character is written as a literal code point, so characters special
+    in patterns match only themselves.  At each trie node the branches start
+    with different characters, so at most one is followed; a node that ends an
+    entry and continues into longer ones makes the continuation a greedy
+    optional group, so the longest entry at a position wins and a shorter one
+    is taken only when no longer one matches.  ``find`` scans positions from
+    left to right and resumes after each match: leftmost-longest,
+    non-overlapping matching.  A leading look-ahead on the set of first
+    characters rejects most positions with one character-class test.
+    """
+    trie: dict = {}
+    for entry in set(entries):
+        node = trie
+        for ch in entry:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        branches = [_literal(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        if "" in node:
+            return (body if len(branches) > 1 else "(?:" + body + ")") + "?"
+        return body
+
+    first = "".join(_literal(ch) for ch in sorted(trie))
+    return "(?=[" + first + "])(?:" + emit(trie) + ")"
+
+
+def _literal(ch: str) -> str:
+    if ch.isascii() and ch.isalnum():
+        return ch
+    return "\\x{%X}" % ord(ch)
+
+
+def _no_matches(lines: DataFrame, key) -> DataFrame:
+    return lines.select(*key, F.lit(0).alias("start"), F.lit("").alias("name")).limit(0)
+
+
+def raw_text_mentions_by_join(lines: DataFrame, names: DataFrame, key=LINE_KEY) -> DataFrame:
+    """Leftmost-longest matching for dictionaries too large for one pattern.
+
     Every substring whose length is the length of some entry is a candidate;
     candidates are matched against the dictionary with a hash join.  Per line,
     candidates sorted by start (longest first at equal start) are then scanned
     once: a candidate is kept when it starts at or after the end of the last kept
-    one.  Returns ``key + [start, name]`` with a 0-based code-point ``start``.
+    one.  This emits a row per character and entry length, so it is the slow
+    path, used only when the pattern would be too large.
     """
     lengths = [r[0] for r in names.select(F.length("name").alias("n")).distinct().collect()
                if r[0] and r[0] > 0]
     if not lengths:
-        return lines.select(*key, F.lit(0).alias("start"), F.lit("").alias("name")).limit(0)
+        return _no_matches(lines, key)
     if max(lengths) > MAX_RAW_NAME_CHARS:
         raise ValueError(f"dictionary entry longer than {MAX_RAW_NAME_CHARS} characters")
     size = F.length("line")
