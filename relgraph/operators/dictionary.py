@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relgraph.functions.joins import broadcast_if_small
 from relgraph.functions.text import has_edge_space, is_blank, strip_space_and_bom
@@ -22,7 +23,7 @@ def load_dictionary(name_list: DataFrame) -> DataFrame:
     return name_list.where(F.col("name").isNotNull() & ~is_blank("name")).select("name").distinct()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each value (nulls stay null)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
