@@ -44,8 +44,11 @@ def make_folder(spark, tmp_path):
                "link_lines": tables.LINK_LINES_SCHEMA, "documents": tables.DOCUMENTS_SCHEMA,
                "lineitem": tables.LINEITEM_SCHEMA}
 
+    made = []
+
     def build(**rows):
-        folder = tmp_path / "tables"
+        made.append(1)
+        folder = tmp_path / f"tables{len(made)}"
         for name, schema in schemas.items():
             data = rows.get(name, [])
             spark.createDataFrame(data, schema).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
