@@ -73,19 +73,34 @@ def quarantine(link_lines: DataFrame) -> DataFrame:
              .when(F.col("non_positive"), "non_positive_weight")
              .when(F.col("repeated_target"), "repeated_target"))
     checked = checked.withColumn("reason", first)
-    # Among lines that passed so far, a source with more than one distinct text conflicts.
-    passing = F.col("reason").isNull()
-    texts = F.size(F.collect_set(F.when(passing, F.col("text"))).over(Window.partitionBy("src")))
-    checked = checked.withColumn("reason", F.when(passing & (texts > 1), "conflicting_source")
-                                 .otherwise(F.col("reason")))
+    # Among lines that passed so far, a source with more than one distinct text
+    # conflicts.  Copies collapse in a partial aggregate before the count, so a
+    # source or text repeated by a third of all lines is never one task's group.
+    passing = checked.where(F.col("reason").isNull())
+    texts = (passing.groupBy("src", "text").agg(F.lit(1).alias("_one"))
+             .groupBy("src").agg(F.count(F.lit(1)).alias("_texts")))
+    checked = (checked.join(texts, "src", "left")
+               .withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_texts") > 1), "conflicting_source")
+                           .otherwise(F.col("reason"))))
     # Identical passing lines: the first by (file_name, line_no) is kept.
-    first_copy = F.row_number().over(Window.partitionBy("text").orderBy(*LINE_KEY))
-    checked = checked.withColumn("_copy", F.when(F.col("reason").isNull(), first_copy))
-    checked = checked.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_copy") > 1), "repeated_line")
-                                 .otherwise(F.col("reason")))
+    firsts = first_copies(checked.where(F.col("reason").isNull()))
+    checked = (checked.join(firsts.withColumn("_first", F.lit(True)), [*LINE_KEY, "text"], "left")
+               .withColumn("reason", F.when(F.col("reason").isNull() & F.col("_first").isNull(), "repeated_line")
+                           .otherwise(F.col("reason"))))
     return checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "src", "reason")
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, text)`` of the first line, by position, of every distinct text.
+
+    A min aggregate with a map-side partial step, so a text copied many times
+    is reduced where it was read instead of in one task.
+    """
+    first = F.min(F.struct(*[F.col(c) for c in LINE_KEY]))
+    return (lines.groupBy("text").agg(first.alias("_f"))
+            .select(*[F.col(f"_f.{c}").alias(c) for c in LINE_KEY], "text"))
+
+
 def kept_lines(link_lines: DataFrame) -> DataFrame:
     """Cleaned lines that pass every check: exactly one per kept source."""
     cleaned = clean(link_lines)
@@ -108,9 +123,7 @@ def violations(link_lines: DataFrame) -> DataFrame:
     compared; a self entry is its own reverse.
     """
     parsed = parse(link_lines)
-    cleaned = clean(link_lines).select(*LINE_KEY, "text")
-    first_copy = F.row_number().over(Window.partitionBy("text").orderBy(*LINE_KEY))
-    firsts = cleaned.withColumn("_c", first_copy).where(F.col("_c") == 1).select(*LINE_KEY)
+    firsts = first_copies(clean(link_lines).select(*LINE_KEY, "text")).select(*LINE_KEY)
     e = parsed.join(firsts, LINE_KEY, "left_semi")
     counts = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("occurrences"))
     reverse = counts.select(F.col("dst").alias("src"), F.col("src").alias("dst"))

@@ -37,7 +37,7 @@ LABEL_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField(
 VOTE_DECIMAL = T.DecimalType(38, 18)
 
 # Largest vertex count for which the label table is broadcast to every task.
-BROADCAST_VERTICES = 5_000_000
+BROADCAST_VERTICES = 1_000_000
 
 
 class VoteGraph:

@@ -27,7 +27,7 @@ from relgraph.sources.rounds import RoundStore
 RANK_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("rank", T.DoubleType())])
 
 # Largest vertex count for which the rank table is broadcast to every task.
-BROADCAST_VERTICES = 5_000_000
+BROADCAST_VERTICES = 1_000_000
 
 
 @dataclass
