@@ -19,7 +19,12 @@ def context_pairs(mentions: DataFrame, context, count_name: str = "cnt", salt: i
     number of contexts they share."""
     context = list(context)
     ctx = [F.col(c) for c in context]
-    distinct = mentions.select(*ctx, "name").dropDuplicates([*context, "name"])
+    rows = mentions.select(*ctx, "name")
+    if salt <= 1:
+        # One shuffle on the context key serves the de-duplication and both
+        # sides of the self-join, which then need no exchange of their own.
+        rows = rows.repartition(*ctx)
+    distinct = rows.dropDuplicates([*context, "name"])
     left = distinct.select(*ctx, F.col("name").alias("src"))
     right = distinct.select(*ctx, F.col("name").alias("dst"))
     on = context

@@ -35,6 +35,32 @@ def token_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY) -> DataFram
             .select(*key, F.col("pos").cast("int"), "name"))
 
 
+def newest_copy_only(found: DataFrame, corpus: DataFrame, key=LINE_KEY, at: str = "pos") -> DataFrame:
+    """Keep the rows of ``found`` that come from the newest copy of their line.
+
+    ``found`` holds ``key + [loaded_at, at, name]`` rows computed from every
+    delivered row of ``corpus``.  Only narrow rows cross the network: the
+    newest ``loaded_at`` of every line (reduced map-side, so exact copies and
+    re-deliveries collapse where they were read) and the matches themselves,
+    never the line text.  The join and the removal of exact copies share one
+    partitioning on the line key.
+    """
+    newest = corpus.groupBy(*key).agg(F.max("loaded_at").alias("_newest"))
+    joined = found.join(newest, [*key], "inner").where(F.col("loaded_at") == F.col("_newest"))
+    return joined.dropDuplicates([*key, at]).select(*key, at, "name")
+
+
+def current_token_mentions(corpus: DataFrame, names: DataFrame, key=LINE_KEY) -> DataFrame:
+    """Token mentions of the newest copy of every line, from the delivered rows.
+
+    Equal to :func:`token_mentions` over the current lines, without first
+    shuffling every line's text to find its newest copy.
+    """
+    rows = corpus.select(*key, "loaded_at", F.coalesce(F.col("line"), F.lit("")).alias("line"))
+    found = token_mentions(rows, names, key=[*key, "loaded_at"])
+    return newest_copy_only(found, corpus, key)
+
+
 def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY,
                       max_pattern_names: int = MAX_PATTERN_NAMES) -> DataFrame:
     """Leftmost-longest, non-overlapping substring matches of dictionary entries.

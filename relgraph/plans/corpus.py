@@ -5,7 +5,9 @@ Stages, each planned lazily and computed at most once per :class:`CorpusGraph`:
 
 1. current lines: the newest copy of every physical line (one hash aggregation);
 2. dictionary: distinct non-blank entries, kept exactly as written;
-3. token mentions: pieces of a line equal to an entry (broadcast hash join);
+3. token mentions: pieces of a line equal to an entry (broadcast hash join),
+   found in every delivered row where it was read; only the matches and one
+   time stamp per line are shuffled to keep the newest copy, never the text;
 4. pair counts: lines shared by each ordered pair of different names;
 5. normalised weights: each source's counts scaled to sum to 1 (checkpointed,
    because every later stage reads it);
@@ -64,11 +66,13 @@ class CorpusGraph:
 
     @cached_property
     def token_mentions(self) -> DataFrame:
-        return mentions.token_mentions(self.current_lines, self.names)
+        return mentions.current_token_mentions(self.corpus_lines, self.names)
 
     @cached_property
     def raw_mentions(self) -> DataFrame:
-        return mentions.raw_text_mentions(self.current_lines, self.names)
+        rows = self.corpus_lines.select(*LINE, "loaded_at", F.coalesce(F.col("line"), F.lit("")).alias("line"))
+        found = mentions.raw_text_mentions(rows, self.names, key=[*LINE, "loaded_at"])
+        return mentions.newest_copy_only(found, self.corpus_lines, LINE, at="start")
 
     @cached_property
     def pair_counts(self) -> DataFrame:

@@ -75,8 +75,8 @@ def line_name_arrays(spark: SparkSession, folder: str) -> DataFrame:
 def mention_lines(spark: SparkSession, folder: str, prefix: str = TARGET_AUTHOR) -> DataFrame:
     """Mention lines of the target author's files (file_name, line_no, names)."""
     g = CorpusGraph(spark, folder)
-    lines = corpus.prefix_filter(g.current_lines, prefix)
-    return mentions.mention_lines(mentions.token_mentions(lines, g.names))
+    rows = corpus.prefix_filter(g.corpus_lines, prefix)
+    return mentions.mention_lines(mentions.current_token_mentions(rows, g.names))
 
 
 def mention_lines_job(spark: SparkSession, folder: str, out: str | None = None,
