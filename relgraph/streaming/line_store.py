@@ -5,7 +5,9 @@ applied in order.  For each physical line only the newest copy counts: a batch
 records the lines whose copy is newer than every copy seen in earlier batches,
 their token mentions, and the change in pair counts (pairs of the new copy
 added, pairs of the replaced copy withdrawn).  The pair table is merged into a
-new version per batch, with zero counts deleted.
+new version per batch, with zero counts deleted.  Earlier batches are read
+only through their stored mentions and one stamp row per stored copy, so a
+batch never re-reads the text of the history.
 
 Everything a batch writes goes to folders named after the batch, computed only
 from earlier batches, and written once: replaying a batch after a restart
@@ -95,30 +97,37 @@ class LineStore:
         df.write.mode("errorifexists").parquet(target)
 
     # -- applying a batch --
-    def newest_lines(self, before: int | None = None) -> DataFrame:
-        """The newest stored copy of every line (from batches before ``before``)."""
-        stored = self._read("lines", LINE_SCHEMA, before)
-        newest = F.max(F.struct("loaded_at", "line"))
-        return stored.groupBy(*LINE).agg(newest.alias("v")).select(*LINE, "v.loaded_at", "v.line")
+    def prior_stamps(self, before: int) -> DataFrame:
+        """The newest stored copy time of every line, from batches before ``before``.
+
+        Read from the stamp rows of the stored mentions (one per stored copy),
+        so the history is scanned through three narrow columns, never its text.
+        """
+        stored = self._read("mentions", MENTION_SCHEMA, before)
+        return (stored.where(F.col("pos").isNull())
+                .groupBy(*LINE).agg(F.max("loaded_at").alias("prior_at")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch of delivered corpus rows (any order, any repeats)."""
-        prior = self.newest_lines(before=batch)
+        prior = self.prior_stamps(before=batch)
         latest = corpus.current_lines(rows).select(*LINE, "loaded_at", "line")
-        p = prior.select(*LINE, F.col("loaded_at").alias("prior_at"), F.col("line").alias("prior_line"))
-        changed = (latest.join(p, LINE, "left")
+        changed = (latest.join(prior, LINE, "left")
                    .where(F.col("prior_at").isNull() | (F.col("loaded_at") > F.col("prior_at"))))
         self._write_once(changed.select(*LINE, "loaded_at", "line"), "lines", batch)
         new_lines = self.spark.read.schema(LINE_SCHEMA).parquet(f"{self.path}/lines/batch={batch}")
-        replaced = (new_lines.select(*LINE).join(prior, LINE))
 
         found = mentions.token_mentions(new_lines, self.names, key=[*LINE, "loaded_at"])
         markers = new_lines.select(*LINE, "loaded_at", F.lit(None).cast("int").alias("pos"),
                                    F.lit(None).cast("string").alias("name"))
         self._write_once(found.unionByName(markers), "mentions", batch)
 
-        added = cooccurrence.context_pairs(mentions.token_mentions(new_lines, self.names), LINE)
-        withdrawn = cooccurrence.context_pairs(mentions.token_mentions(replaced, self.names), LINE)
+        # The copies replaced by this batch: their mentions are already stored.
+        replaced = (new_lines.select(*LINE).join(prior, LINE)
+                    .select(*LINE, F.col("prior_at").alias("loaded_at")))
+        old = (self._read("mentions", MENTION_SCHEMA, batch).where(F.col("pos").isNotNull())
+               .join(replaced, [*LINE, "loaded_at"], "left_semi"))
+        added = cooccurrence.context_pairs(found, LINE)
+        withdrawn = cooccurrence.context_pairs(old, LINE)
         delta = added.unionByName(withdrawn.select("src", "dst", (-F.col("cnt")).alias("cnt")))
         previous = [b for b in self.batches("pairs") if b < batch]
         base = (self.spark.read.schema(PAIR_SCHEMA).parquet(f"{self.path}/pairs/batch={previous[-1]}")
