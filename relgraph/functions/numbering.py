@@ -24,14 +24,24 @@ def _sort_columns(order):
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+# Tables with at most this many rows are numbered by one ordered window: the
+# count that proves the bound is cheaper than the range-partitioned pass.
+SINGLE_TASK_ROWS = 100_000
+
+
 def number_rows(df: DataFrame, order, name: str = "position", start: int = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: the row's place in the total order ``order``, from ``start``.
 
     ``order`` must be a total order (end it with a unique key) for the numbers
-    to be reproducible.
+    to be reproducible.  A table proven to hold at most
+    :data:`SINGLE_TASK_ROWS` rows is numbered in one task; larger tables (or
+    an explicit ``partitions``) take the range-partitioned path.
     """
     cols = _sort_columns(order)
+    if partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+        position = F.row_number().over(Window.orderBy(*cols)) + F.lit(start - 1)
+        return df.withColumn(name, position.cast("long"))
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = cut_lineage(df.repartitionByRange(n, *cols)
                          .sortWithinPartitions(*cols)

@@ -104,7 +104,7 @@ def test_current_lines_take_the_newest_copy(spark, make_folder):
     assert quarantine == {(0, "superseded", 1), (0, "exact_copy", 1), (1, "null_text", 1)}
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 7])
 def test_numbering_is_contiguous_and_partition_free(spark, partitions):
     df = spark.createDataFrame([(f"n{i:03d}", i % 5) for i in range(200)], "id string, label long")
     numbered = number_rows(df, [F.col("label").desc(), "id"], partitions=partitions).collect()
