@@ -91,21 +91,31 @@ def sync_round(graph: VoteGraph, labels: DataFrame) -> DataFrame:
     return _adopt(labels, graph.vote(entries))
 
 
-def ordered_round(graph: VoteGraph, previous: DataFrame) -> tuple[DataFrame, int]:
-    """One ordered round; returns the new labels and the number of passes."""
+def ordered_round(graph: VoteGraph, previous: DataFrame, scratch: str) -> tuple[DataFrame, int]:
+    """One ordered round; returns the new labels and the number of passes.
+
+    Each pass is written under ``scratch`` (a folder in shared storage) with
+    the label it replaces beside the new one, which cuts the plan's lineage
+    and makes the fixed-point test a filtered scan of what was written.
+    """
+    spark = previous.sparkSession
     later = graph.edges.where(F.col("dst") >= F.col("src"))
     earlier = graph.edges.where(F.col("dst") < F.col("src"))
-    fixed = cut_lineage(later.join(graph.labels_side(previous), "dst").select("src", "label", "w"))
+    later.join(graph.labels_side(previous), "dst").select("src", "label", "w") \
+        .write.mode("errorifexists").parquet(f"{scratch}/fixed")
+    fixed = spark.read.parquet(f"{scratch}/fixed")
     current = previous
     passes = 0
     while True:
         moving = earlier.join(graph.labels_side(current), "dst").select("src", "label", "w")
-        new = cut_lineage(_adopt(previous, graph.vote(fixed.unionByName(moving))))
+        new = _adopt(previous, graph.vote(fixed.unionByName(moving)))
+        target = f"{scratch}/pass={passes}"
+        new.join(current.withColumnRenamed("label", "was"), "id") \
+            .write.mode("errorifexists").parquet(target)
         passes += 1
-        changed = (new.join(current.withColumnRenamed("label", "was"), "id")
-                   .where(F.col("label") != F.col("was")).limit(1).count())
-        current = new
-        if changed == 0:
+        stored = spark.read.parquet(target)
+        current = stored.select("id", "label")
+        if stored.where(F.col("label") != F.col("was")).limit(1).count() == 0:
             return current, passes
 
 
@@ -125,7 +135,7 @@ def propagate(graph: VoteGraph, seeds: DataFrame, iterations: int, store: RoundS
         labels = store.read(last)
     for r in range(last + 1, iterations + 1):
         if ordered:
-            new, passes = ordered_round(graph, labels)
+            new, passes = ordered_round(graph, labels, store.scratch_path(r))
         else:
             new, passes = sync_round(graph, labels), 1
         labels = store.write(new, r)

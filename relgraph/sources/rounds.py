@@ -10,6 +10,8 @@ an error, never silently replaced or skipped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,10 @@ class RoundStore:
     def round_path(self, r: int) -> str:
         return f"{self.path}/round={r}"
 
+    def scratch_path(self, r: int) -> str:
+        """A new folder for the intermediate tables of computing round ``r``."""
+        return f"{self.path}/_work/round={r}/{uuid.uuid4().hex}"
+
     def stored_rounds(self) -> dict[int, bool]:
         """Every round folder found, mapped to whether it is complete."""
         if not self._exists(self.path):
