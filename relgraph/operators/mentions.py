@@ -61,6 +61,19 @@ def current_token_mentions(corpus: DataFrame, names: DataFrame, key=LINE_KEY) ->
     return newest_copy_only(found, corpus, key)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work.
+
+    A scan of few, small files yields fewer input partitions than cores; the
+    rows are then dealt round-robin over the cluster's default parallelism.
+    A scan with at least that many splits (any large input) is left as read.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY,
                       max_pattern_names: int = MAX_PATTERN_NAMES) -> DataFrame:
     """Leftmost-longest, non-overlapping substring matches of dictionary entries.
@@ -74,6 +87,7 @@ def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY,
     number has been checked; a larger dictionary is matched by
     :func:`raw_text_mentions_by_join` instead.
     """
+    lines = spread_for_cpu(lines)
     probe = names.select("name").limit(max_pattern_names + 1).collect()
     if len(probe) > max_pattern_names:
         return raw_text_mentions_by_join(lines, names, key)
