@@ -91,7 +91,8 @@ def pagerank(graph: PreparedGraph, iterations: int, store: RoundStore,
 
 
 def pagerank_until_converged(graph: PreparedGraph, store: RoundStore, damping: float = 0.85,
-                             tolerance: float = 1e-7, max_rounds: int = 10_000) -> DataFrame:
+                             tolerance: float = 1e-7, max_rounds: int = 10_000,
+                             check_every: int = 5) -> DataFrame:
     """Iterate until the fixed point is reached within ``tolerance`` (relative).
 
     The update is a contraction with factor ``d`` in the L1 norm, so the error
@@ -108,13 +109,16 @@ def pagerank_until_converged(graph: PreparedGraph, store: RoundStore, damping: f
         ranks = store.read(last)
     for r in range(last + 1, max_rounds + 1):
         new = store.write(pagerank_step(graph, ranks, damping), r)
-        change = (new.join(ranks, "id", "full")
-                  .select(F.abs(F.coalesce(new["rank"], F.lit(0.0)) - F.coalesce(ranks["rank"], F.lit(0.0)))
-                          .alias("c"))
-                  .agg(F.sum("c")).first()[0])
+        # The bound needs only the last round's change, so it is tested every
+        # few rounds: one job per test, not per round.
+        if r > 1 and r % check_every == 0:
+            change = (new.join(ranks, "id", "full")
+                      .select(F.abs(F.coalesce(new["rank"], F.lit(0.0)) - F.coalesce(ranks["rank"], F.lit(0.0)))
+                              .alias("c"))
+                      .agg(F.sum("c")).first()[0])
+            if change is not None and change <= bound:
+                return new
         ranks = new
-        if r > 1 and change is not None and change <= bound:
-            return ranks
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 
