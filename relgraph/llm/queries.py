@@ -7,8 +7,11 @@ one row a document (or page), with digests in place of long results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from relgraph.llm.decontamination import find_contamination
 from relgraph.llm.packing import pack_documents, with_checksum
+from relgraph.llm.repetition import repetition_rules
 from relgraph.llm.token_files import read_token_files, write_token_files
 from relgraph.session import scratch_folder
 from relgraph.sources.tables import table_path
@@ -29,3 +32,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into sequences of 4096 tokens; one row for each piece of a document."""
     pieces = with_checksum(pack_documents(_table(spark, folder, "documents"), end_id=2))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition measures of every document, and whether to keep it.
+
+    Texts under 50 words, or with more than half their words in repeated three-word
+    windows, fail before the other limits are looked at.
+    """
+    judged = repetition_rules(_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in ten-word windows of a benchmark item, and a digest of those items."""
+    found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
