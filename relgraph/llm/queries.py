@@ -13,6 +13,7 @@ from relgraph.llm.decontamination import find_contamination
 from relgraph.llm.packing import pack_documents, with_checksum
 from relgraph.llm.repetition import repetition_rules
 from relgraph.llm.token_files import read_token_files, write_token_files
+from relgraph.llm.toxicity import score_toxicity, train_on
 from relgraph.session import scratch_folder
 from relgraph.sources.tables import table_path
 
@@ -52,3 +53,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+#: Documents whose score reaches this are toxic.
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of a quarter of the ids."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+
+    def held_out(doc_id):
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+    model = train_on(docs, labels.where(~held_out("doc_id")))
+    scored = score_toxicity(docs.select("doc_id", "text"), model, score_col="score")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
