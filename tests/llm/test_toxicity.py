@@ -18,8 +18,9 @@ LABELS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("tox
 
 
 def made_up(n, seed):
-    random.seed(seed)
+    random.seed(0)  # one vocabulary for all
     common = ["".join(random.choices("aeioulmnrst", k=random.randint(2, 8))) for _ in range(300)]
+    random.seed(seed)
     texts, labels = [], []
     for i in range(n):
         found = random.choices(common, k=random.randint(30, 200))
@@ -37,9 +38,12 @@ def model():
 
 
 def test_misspellings_share_subwords(model):
-    texts = ["you nincompoop", "you ninncompoop", "what a scoundrell", "", None, "lemon tree in the rain"]
-    scores = score(pa.array(texts), model)
-    assert scores[:3].min() > 1.5 * scores[3:].max() and scores[3] == scores[4]
+    texts, labels = made_up(200, 3)
+    unseen = {"blockheaded": "blokheaded", "nincompoop": "ninncompoop", "scoundrel": "scoundrell"}
+    for word, misspelt in unseen.items():
+        texts = [t.replace(word, misspelt) for t in texts]
+    found = score(pa.array([*texts, "", None]), model) >= 0.3
+    assert (found == [*map(bool, labels), False, False]).mean() > 0.97
 
 
 def test_held_out_labels_of_the_tables(spark, data_dir):
