@@ -123,7 +123,7 @@ def train(texts: list[str], labels: list[int], how: ToxicityTraining = ToxicityT
     vectors = random.normal(0, 0.1, (len(used), how.dimensions))
     softmax = random.normal(0, 1 / np.sqrt(how.dimensions), how.dimensions)
     steps = [(x, _Adam(x, how.rate)) for x in (vectors, softmax, bias)]
-    judging = np.arange(len(truth)) % 5 == 0
+    judging = random.permutation(len(truth)) % 5 == 0
     learning = ~judging / max((~judging).sum(), 1)
     best, best_at = np.inf, 0
     for at in range(how.steps):
