@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.decontamination import find_contamination
+from relgraph.llm.near_duplicates import Similarity, near_duplicates
 from relgraph.llm.packing import pack_documents, with_checksum
+from relgraph.llm.page_text import extract_main_text
+from relgraph.llm.repeated_passages import remove_repeated_passages
 from relgraph.llm.repetition import repetition_rules
+from relgraph.llm.surrogates import replace_personal_data
 from relgraph.llm.token_files import read_token_files, write_token_files
 from relgraph.llm.toxicity import score_toxicity, train_on
 from relgraph.session import scratch_folder
@@ -70,3 +74,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), model, score_col="score")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates(_table(spark, folder, "documents"), Similarity(shingle=3, percent=85))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 20 words and more that stand earlier in the corpus; a digest of what is left."""
+    left = remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: str = "relgraph") -> DataFrame:
+    """All documents with surrogates in place of personal data, and what was replaced."""
+    return replace_personal_data(_table(spark, folder, "documents"), key).select("doc_id", "text", "entities")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    texts = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
