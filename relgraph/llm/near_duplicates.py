@@ -7,8 +7,9 @@ text.  After as many rounds as there are bins, each further round fills one bin,
 stays empty.  Two documents agree in a bin with a chance of their similarity, closely
 concentrated, at a cost of a few hashes a shingle instead of one for each bin.
 
-Documents that agree in all bins of a band are candidates.  Nothing is decided by
-sketches alone: the full sets of each pair are compared before the pair is linked.
+Documents that agree in all bins of a band are candidates.  One bit of each of 256 bins then
+tells most dissimilar pairs without their texts: similar ones differ in few bits.  The full
+sets of all other pairs are compared, and only they decide about a link.
 """
 
 from __future__ import annotations
@@ -41,10 +42,19 @@ class Similarity:
     bands: int = 30
     band_rows: int = 5
 
+    def most_different_bits(self) -> int:
+        """Bits in which a pair at the threshold may differ: five standard deviations above the mean."""
+        chance = (1 - self.percent / 100) / 2
+        return int(_BINS * chance + 5 * (_BINS * chance * (1 - chance)) ** 0.5) + 1
 
+
+#: Bins of a sketch, and the columns with one bit of each.
+_BINS = 256
+_BITS = [f"bits_{k}" for k in range(_BINS // 64)]
 _SKETCH = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("n_shingles", T.LongType()),
     T.StructField("set_a", T.LongType()), T.StructField("set_b", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
+    *(T.StructField(b, T.LongType()) for b in _BITS),
 ])
 
 
@@ -99,7 +109,9 @@ def _sketch(how: Similarity):
             for at, to in row_blocks(batch.column(1)):
                 rows, hashes = shingle_sets(batch.column(1)[at:to], how.shingle)
                 size = np.bincount(rows, minlength=to - at)
-                bins = sketches(rows, hashes, to - at, how.bands * how.band_rows).reshape(to - at, how.bands, how.band_rows)
+                whole = sketches(rows, hashes, to - at, _BINS)
+                bits = np.packbits((whole & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                bins = whole[:, :how.bands * how.band_rows].reshape(to - at, how.bands, how.band_rows)
                 bands = np.broadcast_to(np.arange(1, how.bands + 1, dtype=np.uint64), bins.shape[:2])
                 for k in range(how.band_rows):
                     bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + bins[:, :, k])
@@ -111,6 +123,7 @@ def _sketch(how: Similarity):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[at:to], pa.array(size.astype(np.int64)), *(pa.array(k.view(np.int64)) for k in keys),
                     pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(bands).reshape(-1).view(np.int64))),
+                    *(pa.array(np.ascontiguousarray(b)) for b in bits.T),
                 ], names=_SKETCH.names)
 
     return sketch
@@ -157,48 +170,56 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
     sketched = stored(source.mapInArrow(_sketch(how), _SKETCH), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     vertices = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                .agg(F.min("doc_id").alias("vertex"), F.any_value("bands").alias("bands")))
-    members = vertices.select("vertex", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("vertex").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+                .agg(F.min("doc_id").alias("vertex"), F.any_value(F.struct("bands", *_BITS)).alias("s")))
+    looks = ["vertex", "size", *_BITS]
+    members = vertices.select("vertex", F.col("n_shingles").alias("size"), *(f"s.{b}" for b in _BITS), F.explode("s.bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min(F.struct(*looks)).alias("p"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(members.join(shared, "bucket"), "buckets")
-    texts = stored(source.join(buckets.select(F.col("vertex").alias("doc_id")).distinct(), "doc_id")
-                   .select(F.col("doc_id").alias("vertex"), "text"), "texts")
+
+    def may_be_similar(a: dict, b: dict):
+        """False for pairs whose sizes or bits differ too much."""
+        bits = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in _BITS), F.lit(0))
+        return ((100 * F.least(a["size"], b["size"]) >= how.percent * F.greatest(a["size"], b["size"]))
+                & (bits <= how.most_different_bits()))
 
     def link(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose full sets are similar; texts are fetched for these pairs alone."""
+        pairs = stored(pairs, f"pairs-{name}")
+        ends = pairs.select(F.explode(F.array("vertex", "pivot")).alias("doc_id")).distinct()
+        texts = stored(source.join(ends, "doc_id").select(F.col("doc_id").alias("vertex"), "text"), f"texts-{name}")
         other = texts.select(F.col("vertex").alias("pivot"), F.col("text").alias("pivot_text"))
         both = pairs.join(texts, "vertex").join(other, "pivot").select("vertex", "pivot", "text", "pivot_text")
-        return stored(both.mapInArrow(_confirm(how), "vertex long, pivot long"), name)
-
-    def similar_size(a, b):
-        """No pair whose sizes differ more can be similar enough."""
-        return 100 * F.least(a, b) >= how.percent * F.greatest(a, b)
+        return stored(both.mapInArrow(_confirm(how), "vertex long, pivot long"), f"links-{name}")
 
     # First each vertex against one other, the smallest of its buckets: it joins nearly all there is to join.
-    nearest = buckets.where("vertex != pivot").groupBy("vertex").agg(F.min("pivot").alias("pivot"))
-    links = link(nearest, "links-0")
-    buckets, turn, pivots = buckets.drop("pivot"), 0, 32
+    own, pivot = {x: F.col(x) for x in looks}, {x: F.col(f"p.{x}") for x in looks}
+    nearest = (buckets.where((own["vertex"] != pivot["vertex"]) & may_be_similar(own, pivot))
+               .groupBy("vertex").agg(F.min("p.vertex").alias("pivot")))
+    links = link(nearest, "0")
+    buckets, turn, pivots = buckets.drop("p"), 0, 32
     while True:
         component = connected_components(links, "vertex", "pivot").withColumnRenamed("vertex", "member")
-        joined = (buckets.drop("component").join(component, F.col("vertex") == F.col("member"), "left")
+        joined = (buckets.drop("component", "first").join(component, F.col("vertex") == F.col("member"), "left")
                   .withColumn("component", F.coalesce("component", "vertex")).drop("member"))
-        open_buckets = joined.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+        # A bucket whose vertices are all joined has nothing left to compare.
+        unjoined = (joined.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+                    .where("first != last").drop("last"))
         turn += 1
-        buckets = stored(joined.join(open_buckets.select("bucket"), "bucket"), f"buckets-{turn}")
+        buckets = stored(joined.join(unjoined, "bucket"), f"buckets-{turn}")
         if buckets.isEmpty():
             break
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy("vertex"))
-        chosen = buckets.withColumn("place", order).where(F.col("place") <= pivots).select(
-            "bucket", F.col("vertex").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component").alias("pivot_component"))
-        chosen = stored(chosen, f"pivots-{turn}")
-        pairs = (buckets.join(chosen, "bucket")
-                 .where((F.col("pivot") < F.col("vertex")) & (F.col("component") != F.col("pivot_component"))
-                        & similar_size(F.col("size"), F.col("pivot_size"))).select("vertex", "pivot").distinct())
-        links = links.union(link(pairs, f"links-{turn}"))
-        last = chosen.groupBy("bucket").agg(F.max("pivot").alias("last"))
-        buckets = buckets.join(last, "bucket").where("vertex > last").drop("last")
+        # Vertices outside the bucket's first component are pivots before those within.
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component") == F.col("first"), "vertex"))
+        chosen = stored(buckets.withColumn("place", place).where(F.col("place") <= pivots)
+                        .select("bucket", F.struct(*looks, "component").alias("p")), f"pivots-{turn}")
+        close = buckets.join(chosen, (buckets["bucket"] == chosen["bucket"]) & (F.col("component") != F.col("p.component"))
+                             & may_be_similar(own, pivot))
+        links = links.union(link(close.select(F.greatest("vertex", "p.vertex").alias("vertex"), F.least("vertex", "p.vertex").alias("pivot"))
+                                 .distinct(), str(turn)))
+        buckets = buckets.join(chosen.select("bucket", "p.vertex"), ["bucket", "vertex"], "left_anti")
         pivots *= 4
-    of_set = vertices.drop("bands").join(component, F.col("vertex") == F.col("member"), "left").select(
+    of_set = vertices.drop("s").join(component, F.col("vertex") == F.col("member"), "left").select(
         *same_set, F.coalesce("component", "vertex").alias("component"))
-    return (sketched.drop("bands").join(of_set, same_set, "left")
+    return (sketched.select("doc_id", *same_set).join(of_set, same_set, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
