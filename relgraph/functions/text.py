@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # Decimal number, plain or in exponent form, with an optional sign.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c) -> Column:

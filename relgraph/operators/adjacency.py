@@ -20,7 +20,7 @@ LINE_KEY = ["file_name", "line_no"]
 def clean(link_lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without one trailing CR and trailing spaces) and ``src``;
     drop lines that are empty once cleaned."""
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), " +$", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), r" +\z", "")
     has_tab = F.instr("text", "\t") > 0
     return (link_lines.select(*LINE_KEY, text.alias("text"))
             .where(F.col("text") != "")

@@ -52,13 +52,15 @@ def quarantine(corpus: DataFrame) -> DataFrame:
 
 
 def kept_rows(corpus: DataFrame) -> DataFrame:
-    """The rows left after :func:`quarantine`: at most one per physical line, never null."""
+    """The rows left after :func:`quarantine`: at most one per physical line, never null.
+
+    A line whose newest copy is null has none: its older copies are superseded.
+    """
     newest = F.max("loaded_at").over(_line_window())
-    return (corpus.where(F.col("line").isNotNull())
-            .repartition(*LINE_KEY)
+    return (corpus.repartition(*LINE_KEY)
             .dropDuplicates([*LINE_KEY, "loaded_at"])
             .withColumn("_newest", newest)
-            .where(F.col("loaded_at") == F.col("_newest"))
+            .where((F.col("loaded_at") == F.col("_newest")) & F.col("line").isNotNull())
             .drop("_newest"))
 
 

@@ -75,11 +75,12 @@ def rank_quantiles(ranks: DataFrame, probabilities=(0.5, 0.9, 0.99), accuracy: i
             .select(F.col("z.p").alias("p"), F.col("z.value").alias("value")))
 
 
-def name_reach_estimate(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct lines and files per mentioned name."""
-    return mentions.groupBy("name").agg(
-        F.approx_count_distinct(F.struct("file_name", "line_no"), rsd).cast("double").alias("approx_lines"),
-        F.approx_count_distinct("file_name", rsd).cast("double").alias("approx_files"))
+def name_reach_estimate(mentions: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Sketch estimates of distinct lines and files per mentioned name."""
+    def distinct(*columns):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), log2_buckets)).cast("double")
+
+    return mentions.groupBy("name").agg(distinct("file_name", "line_no").alias("approx_lines"), distinct("file_name").alias("approx_files"))
 
 
 def one_row(metrics: dict) -> DataFrame:

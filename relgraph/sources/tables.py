@@ -84,11 +84,11 @@ def read_corpus_text(spark: SparkSession, path: str, glob: str | None = None) ->
         F.col("_metadata.file_name").alias("file_name"), F.col("value"))
     files = files.withColumn("file_name", F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B"))))
     # A file ending in a line break has no extra empty line after it.
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (files
             .select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
             .select("file_name", F.col("line_no").cast("long"),
-                    F.regexp_replace("line", "\r$", "").alias("line")))
+                    F.regexp_replace("line", r"\r\z", "").alias("line")))
 
 
 def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:

@@ -17,19 +17,21 @@ from relgraph.functions.text import utc_day
 from relgraph.operators import dictionary, mentions
 from relgraph.session import scratch_folder
 from relgraph.sources import tables
-from relgraph.streaming.line_store import LineStore
+from relgraph.streaming.line_store import LineStore, complete_batches, write_batch
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("name", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("mentions", T.LongType())])
 
 
-def corpus_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of the corpus table's files as a stream."""
+def corpus_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Rows of the corpus table as a stream, whether it is one file or a folder of part files.
+
+    A stream takes no single file as its path, but it takes a pattern that only this file matches.
+    """
     return (spark.readStream.schema(tables.CORPUS_LINES_SCHEMA)
-            .option("pathGlobFilter", "corpus_lines.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(tables.table_path(folder, "corpus_lines").removesuffix("t") + "[t]"))
 
 
 def run_stream(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -76,11 +78,11 @@ def streaming_daily_name_volume(spark: SparkSession, folder: str, state: str | N
     names = _names(spark, folder)
 
     def handle(df, batch):
-        target = f"{state}/daily/batch={batch}"
-        daily_volume(df, names).write.mode("errorifexists").parquet(target)
+        write_batch(daily_volume(df, names), f"{state}/daily", batch)
 
     run_stream(corpus_stream(spark, folder), handle, f"{state}/checkpoint")
-    stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{state}/daily")
+    done = complete_batches(spark, f"{state}/daily").values()
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(*done) if done else spark.createDataFrame([], DAILY_SCHEMA)
     return stored.groupBy("day", "name").agg(F.sum("rows").cast("long").alias("rows"),
                                              F.sum("mentions").cast("long").alias("mentions"))
 

@@ -10,9 +10,9 @@ only through their stored mentions and one stamp row per stored copy, so a
 batch never re-reads the text of the history.
 
 Everything a batch writes goes to folders named after the batch, computed only
-from earlier batches, and written once: replaying a batch after a restart
-finds its folders complete and changes nothing, and a partly written folder
-is reported instead of being overwritten.
+from earlier batches, and written once.  Replaying a batch after a restart
+finds its folders complete and changes nothing.  A folder that a crash left
+partly written is never read; the replay writes the part to a new one.
 
 Layout under ``path``::
 
@@ -23,12 +23,13 @@ Layout under ``path``::
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relgraph.operators import cooccurrence, corpus, mentions
-from relgraph.sources.rounds import IncompleteRoundError
 
 LINE = ["file_name", "line_no"]
 
@@ -44,6 +45,25 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("cnt", T.LongType())])
 
 
+def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The batches under ``root`` that were written whole, in order, with their folders."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    done = {}
+    for name in sorted(status.getPath().getName() for status in fs.listStatus(path)):
+        if name.startswith("batch=") and fs.exists(path.suffix(f"/{name}/_SUCCESS")):
+            done.setdefault(int(name.removeprefix("batch=").split(".")[0]), f"{root}/{name}")
+    return dict(sorted(done.items()))
+
+
+def write_batch(df: DataFrame, root: str, batch: int) -> None:
+    """Write a batch once: a replay of a complete one changes nothing, one cut off is written anew beside it."""
+    if batch not in complete_batches(df.sparkSession, root):
+        df.write.mode("errorifexists").parquet(f"{root}/batch={batch}.{uuid.uuid4().hex}")
+
+
 class LineStore:
     def __init__(self, spark: SparkSession, path: str, names: DataFrame):
         self.spark = spark
@@ -51,30 +71,9 @@ class LineStore:
         self.names = names
 
     # -- folders --
-    def _fs(self, path):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _exists(self, path) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def batches(self, part: str) -> list[int]:
-        """Complete batches of ``part``; a partly written one is an error."""
-        root = f"{self.path}/{part}"
-        if not self._exists(root):
-            return []
-        fs, p = self._fs(root)
-        done = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                b = int(name.split("=", 1)[1])
-                if not self._exists(f"{root}/{name}/_SUCCESS"):
-                    raise IncompleteRoundError(f"{root}/{name} was only partly written")
-                done.append(b)
-        return sorted(done)
+    def batches(self, part: str) -> dict[int, str]:
+        """The complete batches of ``part`` in order, with their folders."""
+        return complete_batches(self.spark, f"{self.path}/{part}")
 
     def last_batch(self) -> int | None:
         """The last batch whose every part is complete."""
@@ -82,19 +81,13 @@ class LineStore:
         return max(complete) if complete else None
 
     def _read(self, part: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        done = [b for b in self.batches(part) if before is None or b < before]
+        done = [path for b, path in self.batches(part).items() if before is None or b < before]
         if not done:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/{part}/batch={b}" for b in done]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*done)
 
     def _write_once(self, df: DataFrame, part: str, batch: int) -> None:
-        target = f"{self.path}/{part}/batch={batch}"
-        if self._exists(f"{target}/_SUCCESS"):
-            return
-        if self._exists(target):
-            raise IncompleteRoundError(f"{target} was only partly written")
-        df.write.mode("errorifexists").parquet(target)
+        write_batch(df, f"{self.path}/{part}", batch)
 
     # -- applying a batch --
     def prior_stamps(self, before: int) -> DataFrame:
@@ -114,7 +107,7 @@ class LineStore:
         changed = (latest.join(prior, LINE, "left")
                    .where(F.col("prior_at").isNull() | (F.col("loaded_at") > F.col("prior_at"))))
         self._write_once(changed.select(*LINE, "loaded_at", "line"), "lines", batch)
-        new_lines = self.spark.read.schema(LINE_SCHEMA).parquet(f"{self.path}/lines/batch={batch}")
+        new_lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.batches("lines")[batch])
 
         found = mentions.token_mentions(new_lines, self.names, key=[*LINE, "loaded_at"])
         markers = new_lines.select(*LINE, "loaded_at", F.lit(None).cast("int").alias("pos"),
@@ -130,7 +123,7 @@ class LineStore:
         withdrawn = cooccurrence.context_pairs(old, LINE)
         delta = added.unionByName(withdrawn.select("src", "dst", (-F.col("cnt")).alias("cnt")))
         previous = [b for b in self.batches("pairs") if b < batch]
-        base = (self.spark.read.schema(PAIR_SCHEMA).parquet(f"{self.path}/pairs/batch={previous[-1]}")
+        base = (self.spark.read.schema(PAIR_SCHEMA).parquet(self.batches("pairs")[previous[-1]])
                 if previous else self.spark.createDataFrame([], PAIR_SCHEMA))
         merged = (base.unionByName(delta).groupBy("src", "dst").agg(F.sum("cnt").cast("long").alias("cnt"))
                   .where(F.col("cnt") != 0))
@@ -148,5 +141,5 @@ class LineStore:
         last = self.last_batch()
         if last is None:
             return self.spark.createDataFrame([], PAIR_SCHEMA)
-        return self.spark.read.schema(PAIR_SCHEMA).parquet(f"{self.path}/pairs/batch={last}") \
+        return self.spark.read.schema(PAIR_SCHEMA).parquet(self.batches("pairs")[last]) \
             .where(F.col("cnt") > 0)
