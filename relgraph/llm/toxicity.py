@@ -11,6 +11,7 @@ each subword, and scoring a corpus is a lookup and a sum.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,6 +84,19 @@ def _subwords(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(rows)
 
 
+def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts as bags of subwords: which texts, then text in the block, bucket and scaled share of each pair.
+
+    Blocks keep the working arrays of a whole training small.
+    """
+    for at, to in row_blocks(texts, 1 << 20):
+        buckets, rows = _subwords(texts[at:to], bits)
+        pairs, count = np.unique(rows.astype(np.int64) << bits | buckets, return_counts=True)
+        row = (pairs >> bits).astype(np.int32)
+        part = _SCALE * count / np.bincount(rows, minlength=to - at)[row]
+        yield slice(at, to), row, (pairs & (1 << bits) - 1).astype(np.int32), part.astype(np.float32)
+
+
 def _probability(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
@@ -111,13 +125,12 @@ def train(texts: list[str], labels: list[int], how: ToxicityTraining = ToxicityT
     bias = np.array([np.log(share / (1 - share))])
     if len(np.unique(truth)) < 2:
         return ToxicityModel(weights, float(bias[0]))
-    buckets, rows = _subwords(pa.array(texts, pa.string()), how.bucket_bits)
-    pairs, count = np.unique(rows.astype(np.int64) << how.bucket_bits | buckets, return_counts=True)
-    row, bucket = pairs >> how.bucket_bits, pairs & (len(weights) - 1)
-    part = _SCALE * count / np.bincount(row, count, len(truth))[row]
-    often = np.bincount(bucket, minlength=len(weights)) >= how.min_texts
-    used, kept = np.flatnonzero(often), often[bucket]
-    row, part, bucket = row[kept], part[kept], (np.cumsum(often) - 1)[bucket[kept]]
+    blocks = list(_bags(pa.array(texts, pa.string()), how.bucket_bits))
+    often = sum(np.bincount(bucket, minlength=len(weights)) for _, _, bucket, _ in blocks) >= how.min_texts
+    used, place = np.flatnonzero(often), (np.cumsum(often) - 1).astype(np.int32)
+    for i, (texts_of, row, bucket, part) in enumerate(blocks):
+        kept = often[bucket]
+        blocks[i] = texts_of, row[kept], place[bucket[kept]], part[kept]
 
     random = np.random.default_rng(how.seed)
     vectors = random.normal(0, 0.1, (len(used), how.dimensions))
@@ -127,16 +140,18 @@ def train(texts: list[str], labels: list[int], how: ToxicityTraining = ToxicityT
     learning = ~judging / max((~judging).sum(), 1)
     best, best_at = np.inf, 0
     for at in range(how.steps):
-        guess = _probability(np.bincount(row, part * (vectors @ softmax)[bucket], len(truth)) + bias)
+        logit = vectors @ softmax
+        guess = _probability(bias + np.concatenate(
+            [np.bincount(row, part * logit[bucket], len(truth[texts_of])) for texts_of, row, bucket, part in blocks]))
         right = np.where(truth == 1, guess, 1 - guess)[judging]
         loss = -np.log(np.maximum(right, 1e-9)).mean()
         if loss < best:
             best, best_at, best_bias = loss, at, float(bias[0])
-            weights[used] = _SCALE * (vectors @ softmax)
+            weights[used] = _SCALE * logit
         elif at - best_at > 30:
             break
         error = (guess - truth) * learning
-        towards = np.bincount(bucket, part * error[row], len(used))
+        towards = sum(np.bincount(bucket, part * error[texts_of][row], len(used)) for texts_of, row, bucket, part in blocks)
         gradients = towards[:, None] * softmax + how.decay * vectors, vectors.T @ towards, error.sum(keepdims=True)
         for (values, adam), gradient in zip(steps, gradients, strict=True):
             adam.step(values, gradient)
