@@ -9,20 +9,22 @@ edge; a vertex without usable edges keeps its label.
 
 *Ordered*: vertices are visited in ascending id order and read the labels of
 this round for neighbours that sort before them, last round's for the rest.
-Rather than a sequential sweep, a round is solved by repeated parallel votes:
-edges to larger-or-equal ids always read last round's labels (joined once per
-round); edges to smaller ids read the current estimate.  After pass ``k`` the
-``k`` smallest vertices are final, and the sweep's labels are the only fixed
-point, so passes run until nothing changes (at most V + 1 passes, usually a
-handful) and the result equals the sequential sweep exactly.
-
-Votes are summed exactly: integer counts as longs, fractional weights as
-decimals rounded to 12 places, so ties are real ties whatever the order of
-summation.
+The id order is cut into ranges of about equally many edges.  One task sweeps a
+range in order; all ranges are swept at once and again until no label changes.
+After pass ``k`` the first ``k`` ranges are final, so there are never more passes
+than ranges, and the result equals one sequential sweep.
+
+Counts are summed as longs, weights as doubles rounded to 12 decimals, so that
+ties are ties whatever the order of summation.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import cached_property
+from itertools import groupby
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,28 +36,34 @@ from relgraph.sources.rounds import RoundStore
 
 LABEL_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("label", T.LongType())])
 
-VOTE_DECIMAL = T.DecimalType(38, 18)
-
 # Largest vertex count for which the label table is broadcast to every task.
 BROADCAST_VERTICES = 1_000_000
 
+# Edges of a range that one task sweeps.  A vertex with more has a range of its own.
+EDGES_PER_RANGE = 500_000
+
 
 class VoteGraph:
-    """Edges ``(src, dst, w)`` prepared for voting, partitioned on ``src``.
+    """Edges ``(src, dst, w)`` prepared for voting, partitioned on ``dst``.
 
-    ``w`` is the exact vote value: a long count or a decimal weight.
+    ``w`` is the vote: a long count or a double weight.
     """
 
-    def __init__(self, edges: DataFrame, vote_col: str):
+    def __init__(self, edges: DataFrame, vote_col: str, edges_per_range: int = EDGES_PER_RANGE):
         n = shuffle_partitions(edges.sparkSession)
-        value = F.col(vote_col)
-        exact = edges.schema[vote_col].dataType in (T.LongType(), T.IntegerType())
-        self.integral = exact
-        w = value.cast("long") if exact else value.cast(VOTE_DECIMAL)
-        self.edges = cut_lineage(edges.select("src", "dst", w.alias("w")).repartition(n, "src"))
+        self.integral = edges.schema[vote_col].dataType in (T.LongType(), T.IntegerType())
+        w = F.col(vote_col).cast("long" if self.integral else "double")
+        self.edges = cut_lineage(edges.select("src", "dst", w.alias("w")).repartition(n, "dst"), keep_layout=True)
+        self.edges_per_range = edges_per_range
         ends = self.edges.select(F.col("src").alias("id")).union(self.edges.select(F.col("dst").alias("id")))
         self.vertex_count = ends.distinct().count()
 
+    @cached_property
+    def ranges(self) -> tuple[DataFrame, int]:
+        """The edges with the range of their ``src``, and the number of ranges."""
+        n = self.edges.count() // self.edges_per_range + 1
+        return cut_lineage(self.edges.repartitionByRange(n, "src").withColumn("range", F.spark_partition_id())), n
+
     def labels_side(self, labels: DataFrame) -> DataFrame:
         side = labels.select(F.col("id").alias("dst"), "label")
         return F.broadcast(side) if self.vertex_count <= BROADCAST_VERTICES else side
@@ -91,32 +99,43 @@ def sync_round(graph: VoteGraph, labels: DataFrame) -> DataFrame:
     return _adopt(labels, graph.vote(entries))
 
 
+def _sweep(edges: pd.DataFrame) -> pd.DataFrame:
+    """Let the vertices of one range vote in id order, each with the labels decided before it."""
+    decided: dict[str, int] = {}
+    rows = sorted(zip(edges["src"], edges["dst"], edges["w"], edges["label"], strict=True))
+    for src, entries in groupby(rows, key=lambda row: row[0]):
+        votes: dict[int, float] = defaultdict(int)
+        for _, dst, w, label in entries:
+            votes[decided.get(dst, label)] += w
+        decided[src] = min(votes, key=lambda label: (-round(votes[label], 12), label))
+    return pd.DataFrame({"src": list(decided), "won": list(decided.values())})
+
+
 def ordered_round(graph: VoteGraph, previous: DataFrame, scratch: str) -> tuple[DataFrame, int]:
     """One ordered round; returns the new labels and the number of passes.
 
-    Each pass is written under ``scratch`` (a folder in shared storage) with
-    the label it replaces beside the new one, which cuts the plan's lineage
-    and makes the fixed-point test a filtered scan of what was written.
+    All passes but the last possible one are written under ``scratch``, a folder
+    in shared storage, to see whether they changed anything.
     """
-    spark = previous.sparkSession
-    later = graph.edges.where(F.col("dst") >= F.col("src"))
-    earlier = graph.edges.where(F.col("dst") < F.col("src"))
-    later.join(graph.labels_side(previous), "dst").select("src", "label", "w") \
-        .write.mode("errorifexists").parquet(f"{scratch}/fixed")
-    fixed = spark.read.parquet(f"{scratch}/fixed")
-    current = previous
-    passes = 0
-    while True:
-        moving = earlier.join(graph.labels_side(current), "dst").select("src", "label", "w")
-        new = _adopt(previous, graph.vote(fixed.unionByName(moving)))
-        target = f"{scratch}/pass={passes}"
-        new.join(current.withColumnRenamed("label", "was"), "id") \
-            .write.mode("errorifexists").parquet(target)
-        passes += 1
-        stored = spark.read.parquet(target)
-        current = stored.select("id", "label")
-        if stored.where(F.col("label") != F.col("was")).limit(1).count() == 0:
-            return current, passes
+    edges, ranges = graph.ranges
+    current = previous.select("id", "label", F.col("label").alias("was"))
+    for number in range(1, ranges + 1):
+        side = current.select(F.col("id").alias("dst"), "label", "was")
+        if graph.vertex_count <= BROADCAST_VERTICES:
+            side = F.broadcast(side)
+        seen = F.when(F.col("dst") < F.col("src"), F.col("label")).otherwise(F.col("was"))
+        won = (edges.join(side, "dst").select("range", "src", "dst", "w", seen.alias("label"))
+               .groupBy("range").applyInPandas(_sweep, "src string, won long"))
+        label = F.coalesce("won", "was")
+        new = (current.join(won, F.col("id") == F.col("src"), "left")
+               .select("id", label.alias("label"), "was", (label != F.col("label")).alias("changed")))
+        if number < ranges:
+            new.write.mode("errorifexists").parquet(f"{scratch}/pass={number}")
+            new = previous.sparkSession.read.schema(new.schema).parquet(f"{scratch}/pass={number}")
+            if new.where("changed").isEmpty():
+                break
+        current = new.drop("changed")
+    return new.select("id", "label"), number
 
 
 def propagate(graph: VoteGraph, seeds: DataFrame, iterations: int, store: RoundStore,

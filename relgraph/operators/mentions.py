@@ -9,16 +9,13 @@ the task that read the line and per-line grouping needs no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.joins import broadcast_if_small
 
 LINE_KEY = ["file_name", "line_no"]
 
-# The longest dictionary entry the join-based raw matching accepts, in code points.
-MAX_RAW_NAME_CHARS = 256
-
 # The most entries compiled into one matching pattern; the pattern is shipped
 # with every task, so its size is bounded.  Larger dictionaries use the join.
 MAX_PATTERN_NAMES = 100_000
@@ -78,11 +75,12 @@ def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY,
                       max_pattern_names: int = MAX_PATTERN_NAMES) -> DataFrame:
     """Leftmost-longest, non-overlapping substring matches of dictionary entries.
 
-    Returns ``key + [start, name]`` with a 0-based code-point ``start``.
+    Returns ``key + [start, name]`` with a 0-based code-point ``start``.  ``key`` holds
+    the line key, and may hold columns that tell copies of a line apart.
 
     The dictionary is compiled into one regular expression shaped as a trie
     (see :func:`trie_pattern`), so a line is scanned once, inside the JVM, in
-    the task that read it: no row per character, no shuffle.  The entries are
+    the task that read it: no row per character, and only matches are shuffled.  The entries are
     brought to the driver only to build that pattern, and only after their
     number has been checked; a larger dictionary is matched by
     :func:`raw_text_mentions_by_join` instead.
@@ -100,20 +98,15 @@ def raw_text_mentions(lines: DataFrame, names: DataFrame, key=LINE_KEY,
     pattern = r"(?s)\G(.*?)(" + trie_pattern(entries) + ")"
     gaps = F.regexp_extract_all(F.col("line"), F.lit(pattern), 1)
     found = F.regexp_extract_all(F.col("line"), F.lit(pattern), 2)
-    # start(i) = code points of all gaps and matches before match i, plus gap i.
     steps = F.arrays_zip(gaps.alias("gap"), found.alias("name"))
-    placed = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"),
-                 F.array().cast("array<struct<start:int,name:string>>").alias("out")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.length(x["name"])).alias("at"),
-            F.array_append(acc["out"], F.struct((acc["at"] + F.length(x["gap"])).alias("start"),
-                                                x["name"].alias("name"))).alias("out")),
-        lambda acc: acc["out"])
-    return (lines.where(F.col("line").isNotNull() & (F.length("line") > 0))
-            .select(*key, F.explode(placed).alias("m"))
-            .select(*key, F.col("m.start").cast("int").alias("start"), F.col("m.name").alias("name")))
+    matches = (lines.where(F.length("line") > 0).withColumn("_row", F.monotonically_increasing_id())
+               .select(*key, "_row", F.posexplode(steps).alias("_turn", "m"))
+               .select(*key, "_row", "_turn", F.length("m.gap").alias("_gap"), F.col("m.name").alias("name")))
+    # A match starts after all gaps and matches before it and its own gap.  The shuffle on the
+    # line key serves what callers do next with the matches of a line.
+    so_far = Window.partitionBy(*key, "_row").orderBy("_turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.sum(F.col("_gap") + F.length("name")).over(so_far) - F.length("name")
+    return matches.repartition(*LINE_KEY).select(*key, start.cast("int").alias("start"), "name")
 
 
 def trie_pattern(entries) -> str:
@@ -136,17 +129,20 @@ def trie_pattern(entries) -> str:
             node = node.setdefault(ch, {})
         node[""] = {}
 
-    def emit(node: dict) -> str:
-        branches = [_literal(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
-        if not branches:
-            return ""
-        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
-        if "" in node:
-            return (body if len(branches) > 1 else "(?:" + body + ")") + "?"
-        return body
+    nodes, todo = [], [trie]
+    while todo:
+        nodes.append(node := todo.pop())
+        todo.extend(node.values())
+    written: dict[int, str] = {}
+    for node in reversed(nodes):  # children first; no recursion, as entries may be long
+        branches = [_literal(ch) + written.pop(id(child)) for ch, child in sorted(node.items()) if ch != ""]
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")" if branches else ""
+        if "" in node and branches:
+            body = (body if len(branches) > 1 else "(?:" + body + ")") + "?"
+        written[id(node)] = body
 
     first = "".join(_literal(ch) for ch in sorted(trie))
-    return "(?=[" + first + "])(?:" + emit(trie) + ")"
+    return "(?=[" + first + "])(?:" + written[id(trie)] + ")"
 
 
 def _literal(ch: str) -> str:
@@ -173,8 +169,6 @@ def raw_text_mentions_by_join(lines: DataFrame, names: DataFrame, key=LINE_KEY)
                if r[0] and r[0] > 0]
     if not lengths:
         return _no_matches(lines, key)
-    if max(lengths) > MAX_RAW_NAME_CHARS:
-        raise ValueError(f"dictionary entry longer than {MAX_RAW_NAME_CHARS} characters")
     size = F.length("line")
     candidates = (lines.where(size > 0)
                   .select(*key, "line", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))

@@ -47,7 +47,7 @@ def prepare_graph(edges: DataFrame) -> PreparedGraph:
     """Partition the edges on ``src``, checkpoint them, and derive the vertices."""
     n = shuffle_partitions(edges.sparkSession)
     laid_out = cut_lineage(edges.select("src", "dst", F.col("weight").cast("double"))
-                           .repartition(n, "src"))
+                           .repartition(n, "src"), keep_layout=True)
     vertices = cut_lineage(
         laid_out.select(F.col("src").alias("id"))
         .union(laid_out.select(F.col("dst").alias("id"))).distinct())

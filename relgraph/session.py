@@ -62,13 +62,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
 
-    The checkpoint keeps the plan's output partitioning, so a table that was
-    hash partitioned on a join key before checkpointing joins without a shuffle.
+    With ``keep_layout`` a table that was hash partitioned on a join key joins on it
+    without another shuffle.  Adaptive execution forgets the partitioning of what it
+    runs, so it is off for this one step.
     """
-    checkpoint_root(df.sparkSession)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark, adaptive = df.sparkSession, "spark.sql.adaptive.enabled"
+    checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    before = spark.conf.get(adaptive)
+    try:
+        if keep_layout:
+            spark.conf.set(adaptive, "false")
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(adaptive, before)

@@ -12,6 +12,8 @@ Layouts (columns in file order):
 ==================  =============================================
 
 ``neighbors`` is written as ``dst:weight`` entries separated by single spaces.
+In names a line feed is written as ``\\n``, a backslash as ``\\s`` and, where a row has
+more than one column, a tab as ``\\t``; reading undoes this.
 Doubles are written with enough digits to read back bit for bit.  Rows are
 written in the given order by a global sort, so the part files, taken in name
 order, hold the rows in that order.  Writing never overwrites: an existing
@@ -36,45 +38,56 @@ LAYOUTS = {
     "communities_ranks": [("id", T.StringType()), ("community", T.LongType()), ("rank", T.DoubleType())],
 }
 
-_NAMES_THAT_BREAK_LAYOUT = "[\t\n\r]"
+# What stands for a character in a name.  The backslash is escaped first and read last.
+_ESCAPES = {"\\": "\\s", "\n": "\\n", "\t": "\\t"}
+
+
+def _escaped(name: F.Column, columns: int) -> F.Column:
+    for character, written in _ESCAPES.items():
+        if character != "\t" or columns > 1:
+            name = F.replace(name, F.lit(character), F.lit(written))
+    return name
+
+
+def _unescaped(text: F.Column) -> F.Column:
+    for character, written in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(written), F.lit(character))
+    return text
 
 
 def layout_schema(layout: str) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in LAYOUTS[layout]])
 
 
-def _field_text(name: str, dtype) -> F.Column:
+def _field_text(name: str, dtype, columns: int) -> F.Column:
     if dtype == NEIGHBORS:
-        entries = F.transform(F.col(name), lambda e: F.concat(e["dst"], F.lit(":"), e["weight"].cast("string")))
+        entries = F.transform(F.col(name), lambda e: F.concat(_escaped(e["dst"], columns), F.lit(":"), e["weight"].cast("string")))
         return F.array_join(entries, " ")
-    return F.col(name).cast("string")
+    return _escaped(F.col(name), columns) if dtype == T.StringType() else F.col(name).cast("string")
 
 
 def write_results(df: DataFrame, path: str, layout: str, order) -> None:
     """Write ``df`` in ``layout`` as text lines sorted by ``order`` to a new folder."""
     fields = LAYOUTS[layout]
-    text = F.concat_ws("\t", *[_field_text(n, t) for n, t in fields])
+    text = F.concat_ws("\t", *[_field_text(n, t, len(fields)) for n, t in fields])
     sort = [F.col(c) if isinstance(c, str) else c for c in order]
-    ids = [n for n, t in fields if t == T.StringType()][:1]
-    if ids:
-        bad = df.where(F.col(ids[0]).rlike(_NAMES_THAT_BREAK_LAYOUT)).limit(1).count()
-        if bad:
-            raise ValueError(f"a value of '{ids[0]}' holds a tab or line break and cannot be written as {layout}")
     df.orderBy(*sort).select(text.alias("value")).write.mode("errorifexists").text(path)
 
 
 def parse_neighbors(c) -> F.Column:
     pieces = F.filter(F.split(c, " ", -1), lambda p: p != "")
-    return F.transform(pieces, lambda p: F.struct(F.substring_index(p, ":", 1).alias("dst"),
+    return F.transform(pieces, lambda p: F.struct(_unescaped(F.regexp_extract(p, "(?s)^(.*):", 1)).alias("dst"),
                                                   F.substring_index(p, ":", -1).cast("double").alias("weight")))
 
 
 def read_results(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a folder written by :func:`write_results` with the layout's schema."""
     fields = LAYOUTS[layout]
-    parts = F.split(F.col("value"), "\t", len(fields))
+    parts = F.split(F.col("value"), "\t", len(fields))  # a single column is the whole line
     cols = []
     for i, (name, dtype) in enumerate(fields):
         piece = parts.getItem(i)
-        cols.append((parse_neighbors(piece) if dtype == NEIGHBORS else piece.cast(dtype)).alias(name))
-    return spark.read.text(path).select(*cols)
+        if dtype == NEIGHBORS:
+            piece = parse_neighbors(piece)
+        cols.append((_unescaped(piece) if dtype == T.StringType() else piece.cast(dtype)).alias(name))
+    return spark.read.text(path, lineSep="\n").select(*cols)

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from relgraph.functions.numbering import dense_number, number_rows
-from relgraph.operators import lpa
+from relgraph.operators import lpa, mentions
 from relgraph.plans import adjacency_queries as aq
 from relgraph.plans import corpus_queries as cq
+from relgraph.sources import layouts
 from relgraph.sources.rounds import IncompleteRoundError, RoundStore
 
 LOADED = datetime(2026, 1, 5, 8, 0, 0)
@@ -162,3 +163,49 @@ def test_resume_refuses_a_partial_round(spark, tmp_path):
     (tmp_path / "rounds" / "round=1" / "_SUCCESS").unlink()
     with pytest.raises(IncompleteRoundError):
         store.last_complete_round()
+
+
+def test_a_long_chain_needs_no_more_passes_than_ranges(spark, tmp_path):
+    names = [f"v{i:03d}" for i in range(200)]
+    edges = [e for a, b in zip(names, names[1:]) for e in ((a, b, 1), (b, a, 2))]
+    seeds = {v: 200 - i for i, v in enumerate(names)}
+    graph = lpa.VoteGraph(spark.createDataFrame(edges, "src string, dst string, cnt long"), "cnt", edges_per_range=100)
+    store, trace = RoundStore(spark, str(tmp_path / "ordered"), lpa.LABEL_SCHEMA), []
+    got = lpa.propagate(graph, spark.createDataFrame(list(seeds.items()), "id string, label long"), 2, store, ordered=True, trace=trace)
+    assert {r.id: r.label for r in got.collect()} == sequential_sweep(names, edges, seeds, 2)
+    assert graph.ranges[1] == 4 and all(passes <= 4 for _, passes in trace)
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_huge_weights_vote(spark, tmp_path, ordered):
+    edges = spark.createDataFrame([("A", "B", 1e25), ("A", "C", 1.0), ("B", "A", 1.0), ("C", "A", 1.0)], "src string, dst string, weight double")
+    seeds = spark.createDataFrame([("A", 1), ("B", 3), ("C", 2)], "id string, label long")
+    store = RoundStore(spark, str(tmp_path / "labels"), lpa.LABEL_SCHEMA)
+    got = lpa.propagate(lpa.VoteGraph(edges, "weight"), seeds, 1, store, ordered=ordered)
+    assert {r.id: r.label for r in got.collect()} == ({"A": 3, "B": 3, "C": 3} if ordered else {"A": 3, "B": 1, "C": 1})
+
+
+def test_names_with_tabs_are_written_and_read_back(spark, tmp_path):
+    rows = [("a\tb", 1.5, [("c\\td", 0.1), ("e:f\t", 2.0)]), ("x\r", 1.0, []), ("\\s\n", 0.5, [("\r", 1.0)])]
+    table = spark.createDataFrame(rows, layouts.layout_schema("ranks_adjacency"))
+    layouts.write_results(table, str(tmp_path / "out"), "ranks_adjacency", ["id"])
+    back = layouts.read_results(spark, str(tmp_path / "out"), "ranks_adjacency")
+    assert sorted(back.collect()) == sorted(table.collect())
+    lines = spark.createDataFrame([("Anna\t Bob",)], layouts.layout_schema("mentions"))
+    layouts.write_results(lines, str(tmp_path / "lines"), "mentions", ["names"])
+    assert [r.value for r in spark.read.text(str(tmp_path / "lines")).collect()] == ["Anna\t Bob"]
+
+
+@pytest.mark.parametrize("in_pattern", [100, 0])
+def test_long_entries_match_by_pattern_and_by_join(spark, in_pattern):
+    entry = "ab" * 750
+    lines = spark.createDataFrame([("a.txt", 0, f"x{entry}ab"), ("a.txt", 1, "ab")], "file_name string, line_no long, line string")
+    names = spark.createDataFrame([(entry,), ("ab",)], "name string")
+    got = mentions.raw_text_mentions(lines, names, max_pattern_names=in_pattern)
+    assert sorted((r.line_no, r.start, r.name) for r in got.collect()) == [(0, 1, entry), (0, 1501, "ab"), (1, 0, "ab")]
+
+
+def test_a_line_with_many_matches(spark):
+    lines = spark.createDataFrame([("a.txt", 0, "Ann " * 100_000)], "file_name string, line_no long, line string")
+    got = mentions.raw_text_mentions(lines, spark.createDataFrame([("Ann",)], "name string"))
+    assert got.where("start % 4 = 0").distinct().count() == 100_000

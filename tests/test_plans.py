@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from relgraph.operators import lpa, pagerank
 from relgraph.plans import corpus_queries as cq
 
 
@@ -52,3 +53,19 @@ def test_profile_scan_reads_only_needed_columns(spark, folder):
     text = plan(cq.name_mention_counts(spark, folder))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert any(s == "struct<name:string>" for s in schemas)
+
+
+def test_rounds_on_large_graphs_leave_the_edges_in_place(spark, monkeypatch):
+    monkeypatch.setattr(lpa, "BROADCAST_VERTICES", 0)
+    monkeypatch.setattr(pagerank, "BROADCAST_VERTICES", 0)
+    edges = spark.createDataFrame([("A", "B", 1.0), ("B", "A", 1.0)], "src string, dst string, weight double")
+    labels = spark.createDataFrame([("A", 1), ("B", 2)], "id string, label long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph = pagerank.prepare_graph(edges)
+        assert "hashpartitioning(src" not in plan(pagerank.pagerank_step(graph, pagerank.initial_ranks(graph)))
+        # Only the labels move to the edges, under the name they are joined by.
+        assert plan(lpa.sync_round(lpa.VoteGraph(edges, "weight"), labels)).count("hashpartitioning(dst") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
