@@ -36,10 +36,29 @@ _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíó
 _CLASS_OF = {c: x for x in _CLASSES for c in x}
 
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-])")
-_NUMBER = re.compile(r"(?<![\w.+-])(?:\+?\d|\(\d)[\d ().-]{5,}\d(?![\w-]|\.\d)")
-_IPV4 = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)")
-_PHONE = re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d[\d .-]{4,}\d|\(\d{3}\) ?\d{3}[ -]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}")
-_SSN = re.compile(r"\d{3}-\d{2}-\d{4}")
+# What must not stand before and after a number.
+_BEFORE, _AFTER = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
+_IPV4 = r"(?<!\d)(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d)"
+_SSN = r"\d{3}-\d{2}-\d{4}"
+_NATIONAL = r"(?:\(\d{3}\) ?\d{3}[ -]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])?"
+#: Where another number begins after a phone number.
+_NEXT = rf"{_IPV4}|{_SSN}(?!\d)|{_NATIONAL}(?!\d)|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4}}"
+#: Every number searched for has this in it; few texts do.
+_ANY_NUMBER = re.compile(r"\d[\d ().-]{5,}\d")
+_ADDRESSES = re.compile(rf"{_BEFORE}{_IPV4}(?:-{_IPV4})*{_AFTER}")
+_ADDRESS = re.compile(_IPV4)
+#: A country code and at most 15 digits in all; a lone digit after a space is no part of it.
+_ABROAD = re.compile(rf"(?<![\w+])\+(?:1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}|"
+                     rf"\d(?:{_GAP}\d){{6}}(?:\d|[.-](?!{_NEXT})\d|[ ](?!{_NEXT})\d(?=\d)){{0,8}})(?!\w)")
+_PHONE = re.compile(rf"{_BEFORE}(?:1[ .-])?{_NATIONAL}{_AFTER}")
+_SOCIAL = re.compile(rf"{_BEFORE}{_SSN}{_AFTER}")
+_DIGITS = re.compile(rf"{_BEFORE}\d(?:[ -]*\d){{12,}}{_AFTER}")
+#: Card numbers as they are printed, wherever they begin in a row of digits.
+_CARDS = [re.compile(rf"(?<![\d-])(?=({x})(?![\d-]))") for x in (
+    r"(?:[3-6]\d|2[2-7])\d\d([ -])\d{4}\2\d{4}\2\d{4}", r"3\d{3}([ -])\d{6}\2\d{4,5}", r"(?:[3-6]\d|2[2-7])\d{11,17}",
+    r"[3-6]\d{3}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}", r"4\d{3}([ -])\d{3}\2\d{3}\2\d{3}")]
+_COUNTRY_CODE = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
 _WORD = r"[^\W\d_]+(?:-[^\W\d_]+)?"
 _NAME = re.compile(rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?[ ]+(?:({'|'.join(_LIST_OF)})[ ]+)?|({'|'.join(_LIST_OF)})[ ]+)({_WORD})")
 
@@ -128,6 +147,45 @@ class Surrogates:
     def surname(self, name: str) -> str:
         return self.characters(name, "surname", lambda x: x not in _LIST_OF)
 
+    def phone(self, text: str) -> tuple[str, str]:
+        """Another number of the same country, and the number that tells lines apart.
+
+        The same line with and without +1 stays the same line.
+        """
+        plain = re.sub(r"\D", "", text)
+        code = _COUNTRY_CODE.match(plain).end() if text[0] == "+" else len(plain) - 10
+        return self.digits(text, "phone", code), plain[code:] if plain[:code] in ("", "1") else plain
+
+    def numbers(self, text: str) -> list[tuple[int, int, str, str, str]]:
+        """Addresses, phone, social security and card numbers: begin, end, kind, surrogate and canonical value.
+
+        Each kind is searched by itself in what the kinds before it left, so neighbours don't hide one another.
+        """
+        found = []
+
+        def take(begin: int, value: str, kind: str, surrogate: str, canonical: str) -> str:
+            found.append((begin, begin + len(value), kind, surrogate, canonical))
+            return "\0" * len(value)
+
+        def addresses(m: re.Match[str]) -> str:
+            for one in _ADDRESS.finditer(m[0]):
+                if (new := self.address(one[0])) != one[0]:
+                    take(m.start() + one.start(), one[0], "ip address", new, one[0])
+            return "\0" * len(m[0])
+
+        def cards(m: re.Match[str]) -> str:
+            for begin, end in _card_places(m[0]):
+                value = m[0][begin:end]
+                take(m.start() + begin, value, "card", self.card(value), re.sub(r"\D", "", value))
+            return m[0]
+
+        left = _ABROAD.sub(lambda m: take(m.start(), m[0], "phone", *self.phone(m[0])), text) if "+" in text else text
+        left = _ADDRESSES.sub(addresses, left)
+        left = _SOCIAL.sub(lambda m: take(m.start(), m[0], "social security number", self.digits(m[0], "ssn"), m[0].replace("-", "")), left)
+        left = _PHONE.sub(lambda m: take(m.start(), m[0], "phone", *self.phone(m[0])), left)
+        _DIGITS.sub(cards, left)
+        return found
+
     def replace(self, text: str) -> tuple[str, list[tuple[str, str, str]]]:
         """The text with surrogates, and kind, surrogate and subject of each entity in order."""
         found: list[tuple[int, int, str, str, str]] = []  # begin, end, kind, surrogate, canonical value
@@ -136,20 +194,8 @@ class Surrogates:
                 user, host = m[0].rsplit("@", 1)
                 name, top = host.rsplit(".", 1)
                 found.append((*m.span(), "email", f"{self.characters(f'{user}@{name}', 'email')}.{top}", m[0].lower()))
-        for m in _NUMBER.finditer(text):
-            value = m[0]
-            plain = re.sub(r"\D", "", value)
-            if _IPV4.fullmatch(value):
-                if (new := self.address(value)) != value:
-                    found.append((*m.span(), "ip address", new, value))
-            elif 13 <= len(plain) <= 19 and re.fullmatch(r"\d[\d -]+", value) and _luhn([*map(int, plain)]) == 0:
-                found.append((*m.span(), "card", self.card(value), plain))
-            elif _SSN.fullmatch(value):
-                found.append((*m.span(), "social security number", self.digits(value, "ssn"), plain))
-            elif _PHONE.fullmatch(value):
-                # The national number decides, so the same line with and without +1 stays the same line.
-                own = min(10, len(plain))
-                found.append((*m.span(), "phone", self.digits(value, "phone", len(plain) - own), plain[-own:]))
+        if _ANY_NUMBER.search(text):
+            found += self.numbers(text)
         surnames = {}
         for m in _NAME.finditer(text):
             if m[3][0].isupper() and m[3] not in _LIST_OF:
@@ -173,6 +219,25 @@ def _public(address: int) -> bool:
     return 0 < address >> 24 < 224 and address >> 24 not in (10, 127)
 
 
+def _card_places(digits: str) -> list[tuple[int, int]]:
+    """Where card numbers stand in a row of digits; in a form that isn't usual, only the whole row can be one."""
+    places = []
+    for form in _CARDS:
+        end = 0
+        for m in form.finditer(digits):
+            if m.start() >= end and _is_card(m[1]):
+                end = m.end(1)
+                places.append(m.span(1))
+        for begin, end in places:
+            digits = f"{digits[:begin]}{'x' * (end - begin)}{digits[end:]}"
+    return places or [(0, len(digits))] * _is_card(digits)
+
+
+def _is_card(text: str) -> bool:
+    found = [int(c) for c in text if c.isdigit()]
+    return 13 <= len(found) <= 19 and _luhn(found) == 0
+
+
 def _luhn(found: list[int]) -> int:
     """The checksum of card numbers; 0 if the number is well-formed."""
     doubled = [sum(divmod(2 * d, 10)) for d in found[-2::-2]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -27,6 +28,22 @@ def test_types_and_forms_stay():
     assert all(value not in new for value in ("ann.lee7", "555-3817", "38.101.105.188", "1111"))
 
 
+def test_neighbours_are_found_each_by_itself():
+    card, other, address, phone, social = "4111 1111 1111 1111", "5500 0000 0000 0004", "190.137.223.204", "+1 (826) 555-4081", "219-09-9999"
+    abroad, national = "+49 30 1234567", "555-123-4567"
+    kinds = {card: "card", other: "card", "378282246310005": "card", address: "ip address", phone: "phone", social: "social security number",
+             abroad: "phone", national: "phone"}
+    alone = {value: S.replace(value)[0] for value in kinds}
+    for a, b in itertools.permutations(kinds, 2):
+        for between in (" ", ", ", ". ", " - ", " ("):
+            new, entities = S.replace(f"{a}{between}{b}")
+            assert new == f"{alone[a]}{between}{alone[b]}" and [e[0] for e in entities] == [kinds[a], kinds[b]], (a, between, b)
+    for value, new in alone.items():
+        assert new != value and S.replace(f"It is {value}. 3 men came.")[0] == f"It is {new}. 3 men came."
+        assert S.replace(f"It is {value} 3 times")[0] == f"It is {new} 3 times"
+    assert S.replace(f"{address}-190.137.223.209")[0].startswith(f"{alone[address]}-") and len(S.replace(f"{address}-190.137.223.209")[1]) == 2
+
+
 def test_names_keep_gender_script_and_coreference():
     new, _ = S.replace("Frau Maria Keller met Иван Петров. Keller left; Dr. Keller and Mr Smithe-Jones stayed. A keller is a cellar.")
     m = re.fullmatch(r"Frau (\w+) (\w+) met (\w+) (\w+)\. (\w+) left; Dr\. (\w+) and Mr (\w+-\w+) stayed\. A keller is a cellar\.", new)
