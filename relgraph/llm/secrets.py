@@ -28,15 +28,25 @@ _FEATURES = ["length", "changes", "upper", "digits", "hexadecimal", "marks", "wo
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All candidates: doc_id, word (its number in the text), candidate, rest (its word without it), before and after."""
+    """All candidates, one row each.
+
+    Returns doc_id, word (its number in the text), match (the candidate's number in the word), candidate, rest (what
+    stands around it in its word, up to the next candidates), and the words before and after.
+    """
     found = id_and_text(docs, id_col, text_col).where(F.col("text").rlike(CANDIDATE))
     words = found.select("doc_id", F.split("text", r"\s+").alias("words"))
-    return (words.select("doc_id", "words", F.posexplode("words").alias("word", "whole"))
-            .where(F.col("whole").rlike(CANDIDATE))
-            .select("doc_id", F.col("word").cast("long").alias("word"), F.regexp_extract("whole", CANDIDATE, 0).alias("candidate"),
-                    F.regexp_replace("whole", CANDIDATE, " ").alias("rest"),
-                    F.concat_ws(" ", F.slice("words", F.greatest(F.col("word") - 1, F.lit(1)), F.least(F.col("word"), F.lit(2)))).alias("before"),
-                    F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after")))
+    whole = (words.select("doc_id", "words", F.posexplode("words").alias("word", "whole"))
+             .where(F.col("whole").rlike(CANDIDATE))
+             .select("doc_id", F.col("word").cast("long").alias("word"), "whole",
+                     F.concat_ws(" ", F.slice("words", F.greatest(F.col("word") - 1, F.lit(1)), F.least(F.col("word"), F.lit(2)))).alias("before"),
+                     F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after")))
+    # What stands between the candidates is one piece more than there are candidates.
+    between = F.split("whole", CANDIDATE)
+    each = F.arrays_zip(F.regexp_extract_all("whole", F.lit(CANDIDATE), F.lit(0)), between, F.slice(between, 2, 1 << 30))
+    return (whole.select("doc_id", "word", "before", "after", F.posexplode(each.cast("array<struct<candidate:string,left:string,right:string>>")).alias("match", "c"))
+            .where("c.candidate is not null")
+            .select("doc_id", "word", F.col("match").cast("long").alias("match"), "c.candidate",
+                    F.concat_ws(" ", "c.left", "c.right").alias("rest"), "before", "after"))
 
 
 def common_words(docs: DataFrame, min_documents: int = 20, text_col: str = "text") -> DataFrame:
@@ -81,11 +91,11 @@ def train_forest(findings: DataFrame, dictionary: DataFrame, max_findings: int =
 def scan_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Judge every candidate in every whole text.
 
-    Returns doc_id, word, candidate, probability and secret, one row a candidate.  Null and
+    Returns doc_id, word, match, candidate, probability and secret, one row a candidate.  Null and
     empty texts have none.  Rows with equal or null ids are scanned each by itself; other
     columns are ignored.  ``findings`` needs labels of both kinds.
     """
     dictionary = common_words(docs, text_col=text_col).persist()
     judged = train_forest(findings, dictionary).transform(with_features(find_candidates(docs, id_col, text_col), dictionary))
     chance = F.element_at(vector_to_array("probability"), 2)
-    return judged.select("doc_id", "word", "candidate", chance.alias("probability"), (chance >= threshold).alias("secret"))
+    return judged.select("doc_id", "word", "match", "candidate", chance.alias("probability"), (chance >= threshold).alias("secret"))

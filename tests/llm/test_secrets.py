@@ -33,3 +33,13 @@ def test_forest_separates_held_out_findings(spark, documents):
 def test_candidates_keep_their_surroundings(spark, documents):
     (row,) = find_candidates(documents(["one two\nkey: \"abcdef0123456789abcdef\", three"])).collect()
     assert (row.word, row.candidate, row.before, row.after) == (3, "abcdef0123456789abcdef", "two key:", "three")
+
+
+def test_every_candidate_of_a_word_counts(spark, documents):
+    first, second, third = (hashlib.sha1(x).hexdigest() for x in (b"1", b"2", b"3"))
+    texts = [f'see {{"commit":"{first}","password":"{second}"}} there', f"KEY={first};SECRET={second}", f"Bearer {first}.{second}.{third}"]
+    found = {(r.doc_id, r.word, r.match): (r.candidate, r.rest) for r in find_candidates(documents(texts)).collect()}
+    assert found == {
+        (0, 1, 0): (first, '{"commit":" ","password":"'), (0, 1, 1): (second, '","password":" "}'),
+        (1, 0, 0): (first, "KEY= ;SECRET="), (1, 0, 1): (second, ";SECRET= "),
+        (2, 1, 0): (first, " ."), (2, 1, 1): (second, ". ."), (2, 1, 2): (third, ". ")}
