@@ -27,11 +27,14 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
 _BOILERPLATE_TAGS = set("nav footer aside form menu dialog".split())
 _MAIN_TAGS = {"article", "main"}
+_HEAD_TAGS = set("head title meta link base style script noscript template".split())
 #: Words in a class, id or role that mark parts around an article.
 _BOILERPLATE_NAMES = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies copyright
 disqus footer legal login menu modal nav navbar navigation newsletter notice pagination popup promo promotion related recommended replies reply
 respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget complementary alert""".split())
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: In a name such as "has-sidebar" these say what else is on the page, not what the element is.
+_ELSEWHERE = {"has", "with", "without", "no"}
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,10 @@ class BlockWeights:
 
 @dataclass
 class _Open:
-    """An open element; ``odds`` and ``depth`` hold for all it contains."""
+    """An open element; all values but ``tag`` hold for all it contains.
+
+    ``part`` is the innermost boilerplate part around, ``article`` the outermost article.
+    """
 
     tag: str
     container: int
@@ -58,6 +64,17 @@ class _Open:
     in_main: bool
     hidden: bool
     link: bool
+    part: int = 0
+    article: int = 0
+
+
+@dataclass
+class _Part:
+    """A part of the page that its tag or name calls boilerplate."""
+
+    outer: int
+    depth: int
+    certain: bool
 
 
 @dataclass
@@ -65,6 +82,7 @@ class _Block:
     container: int
     depth: int
     odds: float
+    part: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -78,9 +96,13 @@ class _Blocks(HTMLParser):
         self._open = [_Open("", 0, 0, weights.prior, False, False, False)]
         self._count: dict[str, int] = {}
         self._new = True
+        self._parts = [_Part(0, 0, False)]
+        self._articles = [[0, 0]]  # the part around each article and its length; the first stands for free text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         inline = tag in _INLINE
+        if tag == "body" or self._open[-1].tag == "head" and tag not in _HEAD_TAGS:
+            self.handle_endtag("head")
         if tag in _VOID:
             self._new |= not inline
             self._say(" ")
@@ -90,17 +112,28 @@ class _Blocks(HTMLParser):
         if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and self._open[-1].tag == tag:
             self.handle_endtag(tag)
         top, w = self._open[-1], self._weights
-        names = {x.lower() for k, v in attrs if v and k in ("class", "id", "role") for x in _PART.findall(v)}
+        names: set[str] = set()
+        for name in (x for k, v in attrs if v and k in ("class", "id", "role") for x in v.split()):
+            parts = {x.lower() for x in _PART.findall(name)}
+            names |= parts if not parts & _ELSEWHERE else set()
         outer = tag == "header" or "header" in names and not inline
         bad = tag in _BOILERPLATE_TAGS or bool(names & _BOILERPLATE_NAMES) and tag != "body" or outer and not top.in_main
         main = tag in _MAIN_TAGS or "main" in names
-        odds = top.odds + (w.in_boilerplate if bad else 0) + (w.in_main if main and not top.in_main else 0)
+        odds = top.odds + (w.in_main if main and not top.in_main else 0)
+        part, article = top.part, top.article
+        if bad:
+            outer = self._parts[part]
+            self._parts.append(_Part(part, outer.depth + 1, outer.certain or tag in _BOILERPLATE_TAGS - {"form"}))
+            part = len(self._parts) - 1
+        elif main and not top.in_main and not self._parts[part].certain:
+            self._articles.append([part, 0])
+            article = len(self._articles) - 1
         hidden = top.hidden or tag in _NEVER_SHOWN or any(k == "hidden" for k, _ in attrs)
         if not inline:
             self._containers += tag != "p"
             self._new = True
         container = self._containers if not inline and tag != "p" else top.container
-        self._open.append(_Open(tag, container, top.depth + (not inline), odds, top.in_main or main, hidden, top.link or tag == "a"))
+        self._open.append(_Open(tag, container, top.depth + (not inline), odds, top.in_main or main, hidden, top.link or tag == "a", part, article))
         self._count[tag] = self._count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,21 +148,41 @@ class _Blocks(HTMLParser):
                 return
 
     def _say(self, data: str) -> None:
+        if self._open[-1].tag == "head" and data.strip():
+            self.handle_endtag("head")
         top = self._open[-1]
         if top.hidden or self._new and not data.strip():
             return
         if self._new:
-            self.blocks.append(_Block(top.container, top.depth, top.odds))
+            self.blocks.append(_Block(top.container, top.depth, top.odds, top.part))
             self._new = False
         block = self.blocks[-1]
         block.parts.append(data)
         # A whole block may lie in an inline element that says what it is.
         block.odds = min(block.odds, top.odds)
+        block.part = max(block.part, top.part, key=lambda x: self._parts[x].depth)
         block.linked += len(data) * top.link
+        if top.article or not top.part:
+            self._articles[top.article][1] += len(data) * (not top.link)
 
     def handle_data(self, data: str) -> None:
         self._say(data)
 
+    def close(self) -> None:
+        """Lower the odds of blocks in boilerplate; a part that contains the page's article is none."""
+        super().close()
+        free, *articles = self._articles
+        part, length = min(articles, key=lambda a: (self._parts[a[0]].depth, -a[1]), default=free)
+        around = set()
+        while part and length > free[1]:
+            around.add(part)
+            part = self._parts[part].outer
+        counts = [0]
+        for i, one in enumerate(self._parts[1:], 1):
+            counts.append(counts[one.outer] + (i not in around))
+        for block in self.blocks:
+            block.odds += self._weights.in_boilerplate * counts[block.part]
+
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source: the labels of least total cost.

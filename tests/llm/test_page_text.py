@@ -21,6 +21,22 @@ def test_only_the_article_stays():
     assert main_text(PAGE) == "A & B\nFirst paragraph goes on.\nShort.\nThird, with a link.\none\ntwo"
 
 
+def test_names_around_an_article_do_not_hide_it():
+    article = "<article><h1>Title</h1><p>The text of the article goes on for a while.</p></article>"
+    related = "<div class='related'><article><p>Another article begins like this.</p></article></div>"
+    for around in ("class='site has-sidebar'", "class='sidebar-right'", "id='comments-page' class='widget'"):
+        page = f"<body><div {around}><div class='social'>{article}</div>{related}<div class='sidebar'>Some more to read</div></div>"
+        assert main_text(page) == "Title\nThe text of the article goes on for a while.", around
+    assert main_text(f"<form id='page'>{article}</form>") == main_text(article)
+    assert main_text("<div class='with-comments'><p>No article element here.</p></div>") == "No article element here."
+    assert main_text(f"<p>{'A long text without an article element. ' * 3}</p>{related}").count("\n") == 0
+
+
+def test_head_ends_where_the_body_begins():
+    for start in ("<body><p>", "<p>", "<div>", "", "<img src='x'>"):
+        assert main_text(f"<html><head><title>Site</title><meta charset='utf-8'><style>p {{}}</style>{start}The text") == "The text", start
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a>Home</a></nav>") == ""
     assert main_text("plain text &lt;b&gt; only") == "plain text <b> only"
