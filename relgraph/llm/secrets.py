@@ -1,7 +1,7 @@
 """Find secrets in texts, with a random forest that sorts out false positives.
 
-A pattern proposes long words that mix letters and digits.  Most are no secrets: commit
-hashes, file names, ids.  The forest judges each by its length, its changes between kinds
+One pattern proposes long words that mix letters and digits, another whatever is assigned
+to a name such as "password".  Most are no secrets: commit hashes, file names, ids.  The forest judges each by its length, its changes between kinds
 of characters, how much of it is common words, whether it is part of a path, and the words
 around it.  It learns from findings that people have labelled.  All steps are DataFrame
 expressions and Spark's own forest; no Python runs on the executors.
@@ -19,10 +19,18 @@ from pyspark.sql import functions as F
 
 from relgraph.llm.encoding import id_and_text
 
+_CREDENTIAL = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credentials?)"
+#: Stands before a word that the words before it assign to a credential's name.
+_HERE = "\x02"
+_ASSIGNS = rf"""(?:{_CREDENTIAL}["'\]\\]{{0,3}}[=:]{{1,2}}>?|{_HERE}[=:]{{0,2}}>?)\\?"""
+#: A value in quotes, or one up to a space or a mark that separates assignments; of any length and characters.
+_ASSIGNED = (rf"""(?<={_ASSIGNS}")[^"]*[^"\\]|(?<={_ASSIGNS}')[^']*[^'\\]|"""
+             rf"""(?<={_ASSIGNS})[^\s;&,"'\\=:>{_HERE}](?:[^\s;&,]*[^\s;&,"')}}\].])?""")
 #: A run of 16 characters or more that has a letter and a digit.
-CANDIDATE = r"(?=[A-Za-z+/_\-]*[0-9])(?=[0-9+/_\-]*[A-Za-z])[A-Za-z0-9+/_\-]{16,}"
+_LONG = r"(?=[A-Za-z+/_\-]*[0-9])(?=[0-9+/_\-]*[A-Za-z])[A-Za-z0-9+/_\-]{16,}"
+CANDIDATE = f"{_ASSIGNED}|{_LONG}"
 #: Words that name a credential, and words that name a harmless id.
-_NAMES_SECRET = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credentials?)\W*$"
+_NAMES_SECRET = rf"{_CREDENTIAL}\W*$"
 _NAMES_ID = r"(?i)(commit|revision|rev|sha1|sha256|md5|checksum|digest|etag|uuid|guid|id|build|version|image|file)\W*$"
 _FEATURES = ["length", "changes", "upper", "digits", "hexadecimal", "marks", "word_share", "in_path", "assigned", "names_secret", "names_id"]
 
@@ -31,11 +39,18 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """All candidates, one row each.
 
     Returns doc_id, word (its number in the text), match (the candidate's number in the word), candidate, rest (what
-    stands around it in its word, up to the next candidates), and the words before and after.
+    stands around it in its word, up to the next candidates), and the words before and after.  A passphrase with
+    spaces is found by its first word, an unquoted value up to the first comma, semicolon or ampersand.
     """
-    found = id_and_text(docs, id_col, text_col).where(F.col("text").rlike(CANDIDATE))
-    words = found.select("doc_id", F.split("text", r"\s+").alias("words"))
-    whole = (words.select("doc_id", "words", F.posexplode("words").alias("word", "whole"))
+    found = id_and_text(docs, id_col, text_col).where(F.col("text").rlike(rf"{_CREDENTIAL}(?![A-Za-z0-9])|{_LONG}"))
+    words = found.select("doc_id", F.split("text", r"\s+").alias("words")).select("doc_id", "words", F.posexplode("words").alias("word", "whole"))
+    last, word = F.get("words", F.col("word") - 1), F.col("whole")
+    # password: x, --password x, Bearer x (the parts of a long token count each), password = x and password =x
+    assigned = F.coalesce(last.rlike(rf"""{_CREDENTIAL}["'\]]*[=:]+>?$|^--?[\w-]*{_CREDENTIAL}$""")
+                          | (last.rlike("""(?i)^["']?bearer$""") & ~word.rlike(_LONG))
+                          | (last.rlike("^(=|:|:=|=>)$") & F.get("words", F.col("word") - 2).rlike(rf"""{_CREDENTIAL}["'\]]*$"""))
+                          | (word.rlike("^[=:]") & last.rlike(rf"""{_CREDENTIAL}["'\]]*$""")), F.lit(False))
+    whole = (words.select("doc_id", "words", "word", F.when(assigned, F.concat(F.lit(_HERE), word)).otherwise(word).alias("whole"))
              .where(F.col("whole").rlike(CANDIDATE))
              .select("doc_id", F.col("word").cast("long").alias("word"), "whole",
                      F.concat_ws(" ", F.slice("words", F.greatest(F.col("word") - 1, F.lit(1)), F.least(F.col("word"), F.lit(2)))).alias("before"),
@@ -46,7 +61,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (whole.select("doc_id", "word", "before", "after", F.posexplode(each.cast("array<struct<candidate:string,left:string,right:string>>")).alias("match", "c"))
             .where("c.candidate is not null")
             .select("doc_id", "word", F.col("match").cast("long").alias("match"), "c.candidate",
-                    F.concat_ws(" ", "c.left", "c.right").alias("rest"), "before", "after"))
+                    F.concat_ws(" ", F.ltrim("c.left", F.lit(_HERE)), "c.right").alias("rest"), "before", "after"))
 
 
 def common_words(docs: DataFrame, min_documents: int = 20, text_col: str = "text") -> DataFrame:

@@ -43,3 +43,22 @@ def test_every_candidate_of_a_word_counts(spark, documents):
         (0, 1, 0): (first, '{"commit":" ","password":"'), (0, 1, 1): (second, '","password":" "}'),
         (1, 0, 0): (first, "KEY= ;SECRET="), (1, 0, 1): (second, ";SECRET= "),
         (2, 1, 0): (first, " ."), (2, 1, 1): (second, ". ."), (2, 1, 2): (third, ". ")}
+
+
+def test_values_assigned_to_a_credential_count_whatever_their_form(spark, documents):
+    forms = ['password="{}"', "password: {}", "PASSWORD = '{}'", '{{"user":"ann","password":"{}"}}', "DB_PASSWORD={};HOST=db", "--password {} now", "secret ={}"]
+    values = ["Xk92fqaTz", "hunter", "aB3!x.y=z~w", "2741", "a!b0123456789abcdef01"]
+    texts = [f"one {form.format(value)} two" for form in forms for value in values]
+    found = [(r.doc_id, r.candidate) for r in find_candidates(documents([*texts, "The author has a secret garden; pass me the token."])).collect()]
+    assert sorted(found) == [(i, value) for i, value in enumerate(values * len(forms))]
+
+
+def test_forest_judges_short_passwords(spark, documents):
+    def rows(seed):
+        short = [hashlib.sha1(f"{seed} {i}".encode()).hexdigest()[:9] for i in range(200)]
+        return [(i, f'password="{x}"' if i % 2 else f"password: {x.translate(str.maketrans('0123456789', 'ghijklmnop'))}", i % 2) for i, x in enumerate(short)]
+
+    labels = spark.createDataFrame([(i, s) for i, _, s in rows("a")], "doc_id long, secret int")
+    findings = find_candidates(documents([(i, t) for i, t, _ in rows("a")])).join(labels, "doc_id")
+    found = scan_secrets(documents([(i, t) for i, t, _ in rows("b")]), findings).collect()
+    assert len(found) == 200 and sum(r.secret == bool(r.doc_id % 2) for r in found) >= 190
