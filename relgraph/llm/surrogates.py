@@ -21,18 +21,18 @@ from pyspark.sql import types as T
 
 from relgraph.llm.words import row_blocks
 
-#: Given names by gender and script; a surrogate comes from the same list.
+#: A few given names by gender and script, for use without a table of names; a surrogate comes from the same list.
 GIVEN_NAMES = {
     "female latin": "Alice Anna Barbara Carmen Charlotte Claire Elena Emily Emma Eva Hannah Ingrid Isabel Julia Laura Lucia Maria Marie Martha Nina Olivia Paula Rosa Sarah Sofia Sophie Susan Teresa Ursula Victoria".split(),
     "male latin": "Adam Albert Antonio Arthur Carlos Charles Daniel David Edward Felix Frank George Hans Henry Hugo Jakob James Javier John Karl Louis Lukas Martin Michael Oscar Paul Peter Pierre Robert Thomas".split(),
     "female cyrillic": "Анна Вера Галина Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     "male cyrillic": "Андрей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Пётр Сергей Юрий".split(),
 }
-_LIST_OF = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 #: Titles before a surname.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
 #: Characters that may stand for one another.
-_CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "àèìòù", "âêîôû", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+_CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "àèìòù", "âêîôû", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+            "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "אבגדהוזחטיכלמנסעפצקרשת", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"]
 _CLASS_OF = {c: x for x in _CLASSES for c in x}
 
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-])")
@@ -60,7 +60,8 @@ _CARDS = [re.compile(rf"(?<![\d-])(?=({x})(?![\d-]))") for x in (
     r"[3-6]\d{3}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}", r"4\d{3}([ -])\d{3}\2\d{3}\2\d{3}")]
 _COUNTRY_CODE = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
 _WORD = r"[^\W\d_]+(?:-[^\W\d_]+)?"
-_NAME = re.compile(rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?[ ]+(?:({'|'.join(_LIST_OF)})[ ]+)?|({'|'.join(_LIST_OF)})[ ]+)({_WORD})")
+#: A word that doesn't begin with a small letter, and the word after it.
+_PAIR = re.compile(rf"(?<!\w)(?![a-zß-öø-ÿа-яёα-ω])({_WORD})(?=(\.?)[ ]+({_WORD}))")
 
 ENTITIES = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("surrogate", T.StringType()), T.StructField("subject", T.StringType()),
@@ -68,10 +69,12 @@ ENTITIES = T.ArrayType(T.StructType([
 
 
 class Surrogates:
-    """Surrogates under one key."""
+    """Surrogates under one key; ``names`` are the given names known, in lists of one gender and script."""
 
-    def __init__(self, key: bytes) -> None:
+    def __init__(self, key: bytes, names: dict[str, list[str]] = GIVEN_NAMES) -> None:
         self._key = key
+        self._names = {kind: sorted(some, key=lambda name: self._keyed(kind, name)) for kind, some in names.items()}
+        self._place = {name: (kind, i) for kind, some in self._names.items() for i, name in enumerate(some)}
 
     def _keyed(self, *parts: object) -> int:
         return int.from_bytes(hashlib.blake2b("\x1f".join(map(str, parts)).encode(), key=self._key, digest_size=16).digest(), "big")
@@ -141,11 +144,12 @@ class Surrogates:
         return ".".join(map(str, new.to_bytes(4, "big")))
 
     def given_name(self, name: str) -> str:
-        names = GIVEN_NAMES[_LIST_OF[name]]
-        return names[self.permuted(names.index(name), len(names), _LIST_OF[name])]
+        """The next name in the key's order of the list, so that none stays."""
+        kind, at = self._place[name]
+        return self._names[kind][(at + 1) % len(self._names[kind])]
 
     def surname(self, name: str) -> str:
-        return self.characters(name, "surname", lambda x: x not in _LIST_OF)
+        return self.characters(name, "surname", lambda x: x not in self._place)
 
     def phone(self, text: str) -> tuple[str, str]:
         """Another number of the same country, and the number that tells lines apart.
@@ -196,13 +200,19 @@ class Surrogates:
                 found.append((*m.span(), "email", f"{self.characters(f'{user}@{name}', 'email')}.{top}", m[0].lower()))
         if _ANY_NUMBER.search(text):
             found += self.numbers(text)
-        surnames = {}
-        for m in _NAME.finditer(text):
-            if m[3][0].isupper() and m[3] not in _LIST_OF:
-                surnames[m[3]] = self.surname(m[3])
-            given = 1 if m[1] else 2 if m[2] else 0
-            if given and m[3] in surnames:
-                found.append((*m.span(given), "given name", self.given_name(m[given]), m[given]))
+        surnames, given = {}, []
+        for m in _PAIR.finditer(text):
+            word, dot, after = m.groups()
+            known = word in self._place and not dot
+            if not known and word not in TITLES:
+                given = []
+                continue
+            given = [*given, m] if known else []
+            if after not in self._place:
+                if not after[0].islower():
+                    surnames[after] = self.surname(after)
+                    found += [(*g.span(1), "given name", self.given_name(g[1]), g[1]) for g in given]
+                given = []
         if surnames:  # later mentions by surname alone are the same person
             for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, surnames))})(?!\w)", text):
                 found.append((*m.span(), "surname", surnames[m[0]], m[0]))
@@ -244,15 +254,29 @@ def _luhn(found: list[int]) -> int:
     return (sum(found[::-2]) + sum(doubled)) % 10
 
 
-def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", entities_col: str = "entities") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", entities_col: str = "entities",
+                          given_names: DataFrame | None = None) -> DataFrame:
     """Replace personal data in whole texts; all other columns stay as they are.
 
     E-mail and IP addresses, phone, card and social security numbers and personal names get
     surrogates.  ``entities_col`` is added, or replaced, with the kind, the surrogate and a keyed
     digest of the original of each.  A text without personal data is left exactly as it was, a
     null text stays null.  Keep ``key`` secret: whoever has it can undo the replacement.
+
+    ``given_names`` has the columns name, gender and script; without it, only the few names of
+    ``GIVEN_NAMES`` are known.  A person is found by a title or a known given name before the
+    surname.  Still not found: other given names, a given name or surname that only ever stands
+    alone, surnames before given names, and names in scripts without spaces.  Surnames in scripts
+    other than Latin, Cyrillic, Greek, Hebrew and Arabic stay as they are.
     """
-    surrogates = Surrogates(hashlib.blake2b(key.encode()).digest()[:32])
+    names = GIVEN_NAMES
+    if given_names is not None:
+        kinds = {r[0]: f"{r[1]} {r[2]}" for r in sorted(map(tuple, given_names.where("name is not null").select(
+            "name", F.coalesce("gender", F.lit("")), F.coalesce("script", F.lit(""))).distinct().collect()), reverse=True)}
+        names = {}
+        for name in sorted(kinds):
+            names.setdefault(kinds[name], []).append(name)
+    surrogates = Surrogates(hashlib.blake2b(key.encode()).digest()[:32], names)
 
     def replaced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

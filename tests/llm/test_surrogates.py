@@ -67,3 +67,14 @@ def test_no_two_originals_share_a_surrogate(spark, documents):
     kept = {r.doc_id: r.text for r in found.where("doc_id >= 800").collect()}
     assert kept == {800: "", 801: None, 802: texts[802]}
     assert replace_personal_data(documents([]), "key").count() == 0
+
+
+def test_given_names_come_from_a_table(spark, documents):
+    names = {"male latin": ["Kevin", "Liam", "Noah"], "female greek": ["Ελένη", "Σοφία"], "male arabic": ["خالد", "كريم"]}
+    table = spark.createDataFrame([(n, *kind.split()) for kind, some in names.items() for n in some], "name string, gender string, script string")
+    texts = ["Then Kevin Liam Smith came. Smith left.", "Ελένη Παππά", "خالد منصور"]
+    found = {r.doc_id: r for r in replace_personal_data(documents(texts), "key", given_names=table).collect()}
+    first = re.fullmatch(r"Then (\w+) (\w+) (\w+) came\. (\w+) left\.", found[0].text)
+    assert {first[1], first[2]} <= {*names["male latin"]} and first[1] != "Kevin" and first[2] != "Liam" and first[3] == first[4] != "Smith"
+    for i, kind in ((1, "female greek"), (2, "male arabic")):
+        assert all(a != b for a, b in zip(found[i].text.split(), texts[i].split(), strict=True)) and found[i].text.split()[0] in names[kind]
