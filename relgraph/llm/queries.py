@@ -18,6 +18,8 @@ from relgraph.llm.repetition import repetition_rules
 from relgraph.llm.surrogates import replace_personal_data
 from relgraph.llm.token_files import read_token_files, write_token_files
 from relgraph.llm.toxicity import score_toxicity, train_on
+from relgraph.llm.url_filter import UrlRule, judge_urls
+from relgraph.llm.whitening import whiten
 from relgraph.session import scratch_folder
 from relgraph.sources.tables import table_path
 
@@ -96,3 +98,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
     texts = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector on the four leading components of all, with unit variance."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+#: Which pages to take, by host and path.
+URL_RULES = [UrlRule("com", "/", True), UrlRule("example.com", "/en/", False), UrlRule("www.example.com", "/en/", True),
+             UrlRule("net", "/es/", False), UrlRule("net", "/fr/", False)]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by its URL alone."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
