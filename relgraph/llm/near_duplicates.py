@@ -7,9 +7,9 @@ text.  After as many rounds as there are bins, each further round fills one bin,
 stays empty.  Two documents agree in a bin with a chance of their similarity, closely
 concentrated, at a cost of a few hashes a shingle instead of one for each bin.
 
-Documents that agree in all bins of a band are candidates.  One bit of each of 256 bins then
-tells most dissimilar pairs without their texts: similar ones differ in few bits.  The full
-sets of all other pairs are compared, and only they decide about a link.
+Documents that agree in all bins of a band share a bucket and are candidates.  One bit of each
+of 1024 bins tells most dissimilar pairs without their texts: similar ones differ in few bits.
+The full sets of all other pairs are compared, and only they decide about a link.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from relgraph.llm.encoding import id_and_text
 from relgraph.llm.words import SPACED_FOLDED, mix, ngrams, row_blocks, words
 from relgraph.operators.components import connected_components
-from relgraph.session import scratch_folder
+from relgraph.session import scratch_folder, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -43,18 +43,19 @@ class Similarity:
     band_rows: int = 5
 
     def most_different_bits(self) -> int:
-        """Bits in which a pair at the threshold may differ: five standard deviations above the mean."""
+        """Bits in which a pair at the threshold may differ: four standard deviations above the mean."""
         chance = (1 - self.percent / 100) / 2
-        return int(_BINS * chance + 5 * (_BINS * chance * (1 - chance)) ** 0.5) + 1
+        return int(_BINS * chance + 4 * (_BINS * chance * (1 - chance)) ** 0.5) + 1
 
 
-#: Bins of a sketch, and the columns with one bit of each.
-_BINS = 256
-_BITS = [f"bits_{k}" for k in range(_BINS // 64)]
+#: Bins of a sketch.
+_BINS = 1024
+#: Documents of a bucket that one task compares with each other or with as many others.
+_TOGETHER = 4096
 _SKETCH = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("n_shingles", T.LongType()),
     T.StructField("set_a", T.LongType()), T.StructField("set_b", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
-    *(T.StructField(b, T.LongType()) for b in _BITS),
+    T.StructField("bits", T.BinaryType()),
 ])
 
 
@@ -110,7 +111,7 @@ def _sketch(how: Similarity):
                 rows, hashes = shingle_sets(batch.column(1)[at:to], how.shingle)
                 size = np.bincount(rows, minlength=to - at)
                 whole = sketches(rows, hashes, to - at, _BINS)
-                bits = np.packbits((whole & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                bits = np.packbits((whole & np.uint64(1)).astype(np.uint8), axis=1)
                 bins = whole[:, :how.bands * how.band_rows].reshape(to - at, how.bands, how.band_rows)
                 bands = np.broadcast_to(np.arange(1, how.bands + 1, dtype=np.uint64), bins.shape[:2])
                 for k in range(how.band_rows):
@@ -123,7 +124,7 @@ def _sketch(how: Similarity):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[at:to], pa.array(size.astype(np.int64)), *(pa.array(k.view(np.int64)) for k in keys),
                     pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(bands).reshape(-1).view(np.int64))),
-                    *(pa.array(np.ascontiguousarray(b)) for b in bits.T),
+                    pa.array([b.tobytes() for b in bits], pa.binary()),
                 ], names=_SKETCH.names)
 
     return sketch
@@ -147,6 +148,45 @@ def _confirm(how: Similarity):
     return confirm
 
 
+def _nearest(how: Similarity, most: int):
+    """For each searching vertex its ``most`` nearest candidates in a bucket, by differing bits.
+
+    A vertex looks for heavier ones only, so each pair is found from one side, and only beyond
+    what it has been compared with before.  Vertices that are joined already aren't looked for.
+    """
+
+    def of_bucket(b: dict[str, np.ndarray], i: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for some in np.array_split(i, len(i) * len(b["vertex"]) // (1 << 20) + 1):
+            v = {c: x[some, None] for c, x in b.items() if c != "bits"}
+            possible = ((v["component"] != b["component"]) & ((v["weight"] < b["weight"]) | (v["weight"] == b["weight"]) & (v["vertex"] < b["vertex"]))
+                        & (100 * np.minimum(v["size"], b["size"]) >= how.percent * np.maximum(v["size"], b["size"])))
+            if b["low"][0] != b["high"][0]:  # two blocks of a large bucket; each with itself is another group
+                possible &= v["block"] != b["block"]
+            i, j = np.nonzero(possible)
+            i = some[i]
+            differ = np.bitwise_count(b["bits"][i] ^ b["bits"][j]).sum(1, dtype=np.int64)
+            beyond = (differ > b["seen"][i]) | (differ == b["seen"][i]) & (b["vertex"][j] > b["last"][i])
+            kept = beyond & (differ <= how.most_different_bits())
+            i, j, differ = i[kept], j[kept], differ[kept]
+            order = np.lexsort((b["vertex"][j], differ, i))
+            i, j, differ = i[order], j[order], differ[order]
+            kept = np.arange(len(i)) - np.searchsorted(i, i) < most
+            yield b["vertex"][i[kept]], b["vertex"][j[kept]], differ[kept]
+
+    def nearest(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("bucket", "low", "high")])
+        columns = {c: rows[c].to_numpy() for c in rows.column_names if c not in ("bits", "group")}
+        columns["bits"] = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        ends = np.flatnonzero(np.append(np.any([np.diff(columns[c]) != 0 for c in ("bucket", "low", "high")], axis=0), True)) + 1
+        found = [(np.zeros(0, np.int64),) * 3]
+        for at, to in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            bucket = {c: x[at:to] for c, x in columns.items()}
+            found += of_bucket(bucket, np.flatnonzero(bucket["searches"]))
+        return pa.table(dict(zip(("vertex", "pivot", "differ"), (np.concatenate(x) for x in zip(*found, strict=True)), strict=True)))
+
+    return nearest
+
+
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group near-duplicates: doc_id, n_shingles, component_id and kept, one row for each row of ``docs``.
 
@@ -155,10 +195,10 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
     document without words is linked with nothing.  So is one without an id: it is kept,
     and its component is null.  Rows that share an id are compared each by itself.
 
-    Documents with equal sets are one vertex from the start.  In a bucket of candidates a few
-    pivots are compared with all others that no link joins to them yet, and then leave it; this
-    goes on until all that remain in a bucket are joined.  So a group of copies of any size
-    costs a comparison or two for each copy, while no pair of candidates is left out.
+    Documents with equal sets are one vertex from the start.  A vertex is first compared with the
+    one that shares most buckets with others, which joins nearly all there is to join.  Those in
+    buckets with vertices they aren't joined to go on with the nearest of these, then with ever
+    more of them, until each pair that may be similar is joined or compared.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near-duplicates")
     source = id_and_text(docs, id_col, text_col)
@@ -170,17 +210,12 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
     sketched = stored(source.mapInArrow(_sketch(how), _SKETCH), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     vertices = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                .agg(F.min("doc_id").alias("vertex"), F.any_value(F.struct("bands", *_BITS)).alias("s")))
-    looks = ["vertex", "size", *_BITS]
-    members = vertices.select("vertex", F.col("n_shingles").alias("size"), *(f"s.{b}" for b in _BITS), F.explode("s.bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min(F.struct(*looks)).alias("p"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = stored(members.join(shared, "bucket"), "buckets")
-
-    def may_be_similar(a: dict, b: dict):
-        """False for pairs whose sizes or bits differ too much."""
-        bits = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in _BITS), F.lit(0))
-        return ((100 * F.least(a["size"], b["size"]) >= how.percent * F.greatest(a["size"], b["size"]))
-                & (bits <= how.most_different_bits()))
+                .agg(F.min("doc_id").alias("vertex"), F.any_value(F.struct("bands", "bits")).alias("s")))
+    members = vertices.select("vertex", F.explode("s.bands").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stored(members.join(crowded, "bucket"), "buckets")
+    weights = buckets.groupBy("vertex").agg(F.sum("n").alias("weight"))
+    looks = stored(vertices.select("vertex", F.col("n_shingles").alias("size"), "s.bits").join(weights, "vertex"), "looks")
 
     def link(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose full sets are similar; texts are fetched for these pairs alone."""
@@ -191,33 +226,36 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
         both = pairs.join(texts, "vertex").join(other, "pivot").select("vertex", "pivot", "text", "pivot_text")
         return stored(both.mapInArrow(_confirm(how), "vertex long, pivot long"), f"links-{name}")
 
-    # First each vertex against one other, the smallest of its buckets: it joins nearly all there is to join.
-    own, pivot = {x: F.col(x) for x in looks}, {x: F.col(f"p.{x}") for x in looks}
-    nearest = (buckets.where((own["vertex"] != pivot["vertex"]) & may_be_similar(own, pivot))
-               .groupBy("vertex").agg(F.min("p.vertex").alias("pivot")))
-    links = link(nearest, "0")
-    buckets, turn, pivots = buckets.drop("p"), 0, 32
+    heaviest = buckets.join(weights, "vertex").groupBy("bucket").agg(F.max(F.struct("weight", "vertex")).alias("p"))
+    links = link(buckets.join(heaviest, "bucket").where(F.col("vertex") != F.col("p.vertex"))
+                 .groupBy("vertex").agg(F.max("p").alias("p")).select("vertex", F.col("p.vertex").alias("pivot")), "0")
+    # Vertices that still search, and how far each has got: differing bits and id of the last one it was compared with.
+    searching = looks.select("vertex", F.lit(-1).cast("long").alias("seen"), F.lit(-1).cast("long").alias("last"))
+    turn, most, groups = 0, 1, shuffle_partitions(spark)
     while True:
         component = connected_components(links, "vertex", "pivot").withColumnRenamed("vertex", "member")
-        joined = (buckets.drop("component", "first").join(component, F.col("vertex") == F.col("member"), "left")
-                  .withColumn("component", F.coalesce("component", "vertex")).drop("member"))
-        # A bucket whose vertices are all joined has nothing left to compare.
-        unjoined = (joined.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-                    .where("first != last").drop("last"))
-        turn += 1
-        buckets = stored(joined.join(unjoined, "bucket"), f"buckets-{turn}")
-        if buckets.isEmpty():
+        if searching.isEmpty():
             break
-        # Vertices outside the bucket's first component are pivots before those within.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component") == F.col("first"), "vertex"))
-        chosen = stored(buckets.withColumn("place", place).where(F.col("place") <= pivots)
-                        .select("bucket", F.struct(*looks, "component").alias("p")), f"pivots-{turn}")
-        close = buckets.join(chosen, (buckets["bucket"] == chosen["bucket"]) & (F.col("component") != F.col("p.component"))
-                             & may_be_similar(own, pivot))
-        links = links.union(link(close.select(F.greatest("vertex", "p.vertex").alias("vertex"), F.least("vertex", "p.vertex").alias("pivot"))
-                                 .distinct(), str(turn)))
-        buckets = buckets.join(chosen.select("bucket", "p.vertex"), ["bucket", "vertex"], "left_anti")
-        pivots *= 4
+        joined = (buckets.join(component, F.col("vertex") == F.col("member"), "left").join(searching, "vertex", "left")
+                  .select("bucket", "vertex", "n", F.coalesce("component", "vertex").alias("component"), F.col("seen").isNotNull().alias("searches"),
+                          *(F.coalesce(c, F.lit(-1)).cast("long").alias(c) for c in ("seen", "last"))))
+        # A bucket whose vertices are all joined, or of which none searches, has nothing left to compare.
+        unjoined = (joined.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max("searches").alias("s"))
+                    .where("s and a != b").select("bucket"))
+        blocks = F.floor(F.col("n") / _TOGETHER) + 1
+        seated = (joined.join(unjoined, "bucket").join(looks, "vertex")
+                  .withColumn("block", F.pmod(F.xxhash64("vertex"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+                  .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("n", "other")
+                  .withColumn("group", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(16 * groups))))
+        found = (seated.repartition(groups, "group").groupBy("group")
+                 .applyInArrow(_nearest(how, most), "vertex long, pivot long, differ long").distinct())
+        place = F.row_number().over(Window.partitionBy("vertex").orderBy("differ", "pivot"))
+        chosen = stored(found.withColumn("place", place).where(F.col("place") <= most), f"chosen-{turn}")
+        turn += 1
+        links = links.union(link(chosen.select("vertex", "pivot"), str(turn)))
+        # Who found fewer than asked for has been compared with all there are.
+        searching = chosen.where(F.col("place") == most).select("vertex", F.col("differ").alias("seen"), F.col("pivot").alias("last"))
+        most *= 32
     of_set = vertices.drop("s").join(component, F.col("vertex") == F.col("member"), "left").select(
         *same_set, F.coalesce("component", "vertex").alias("component"))
     return (sketched.select("doc_id", *same_set).join(of_set, same_set, "left")

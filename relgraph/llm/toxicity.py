@@ -15,15 +15,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.llm.encoding import id_and_text
-from relgraph.llm.words import ALPHANUMERIC_FOLDED, mix, row_blocks, string_buffers
+from relgraph.llm.words import ALPHANUMERIC_FOLDED, cut_long_texts, mix, row_blocks, string_buffers
 
 _SPACE = 0x20
+#: Bytes of text whose subwords are held at once.
+_BLOCK_BYTES = 1 << 20
 _FOLDED = np.where(ALPHANUMERIC_FOLDED.member, np.arange(256), _SPACE).astype(np.uint8)
 _FOLDED[65:91] = _FOLDED[97:123]
 
@@ -89,7 +90,7 @@ def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[slice, np.ndarray, np.nd
 
     Blocks keep the working arrays of a whole training small.
     """
-    for at, to in row_blocks(texts, 1 << 20):
+    for at, to in row_blocks(texts, _BLOCK_BYTES):
         buckets, rows = _subwords(texts[at:to], bits)
         pairs, count = np.unique(rows.astype(np.int64) << bits | buckets, return_counts=True)
         row = (pairs >> bits).astype(np.int32)
@@ -160,9 +161,14 @@ def train(texts: list[str], labels: list[int], how: ToxicityTraining = ToxicityT
 
 def score(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The probability of a toxic label for each text; one without words gets that of no evidence."""
-    buckets, rows = _subwords(texts, len(model.weights).bit_length() - 1)
-    total = np.bincount(rows, model.weights[buckets], len(texts))
-    return _probability(total / np.maximum(np.bincount(rows, minlength=len(texts)), 1) + model.bias)
+    pieces, row_of = cut_long_texts(texts, _FOLDED == _SPACE, _BLOCK_BYTES)
+    total, count = np.zeros(len(texts)), np.zeros(len(texts))
+    for at, to in row_blocks(pieces, _BLOCK_BYTES):
+        buckets, rows = _subwords(pieces[at:to], len(model.weights).bit_length() - 1)
+        rows = row_of[at:to][rows]
+        total += np.bincount(rows, model.weights[buckets], len(texts))
+        count += np.bincount(rows, minlength=len(texts))
+    return _probability(total / np.maximum(count, 1) + model.bias)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, how: ToxicityTraining = ToxicityTraining(), id_col: str = "doc_id",
@@ -186,9 +192,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        array = pa.array(texts, pa.string(), from_pandas=True)
-        return pd.Series(np.concatenate([np.zeros(0), *(score(array[at:to], shared.value) for at, to in row_blocks(array))]))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(score(texts, shared.value))
 
     return docs.withColumn(score_col, scored(F.col(f"`{text_col}`").cast("string")))

@@ -93,6 +93,30 @@ def row_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         at = to
 
 
+def cut_long_texts(texts: pa.Array, separates: np.ndarray, most: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts in pieces of about ``most`` bytes, and the text each is of.
+
+    Cuts are made before bytes that ``separates`` marks, which must be ASCII; a longer run without one stays whole.
+    """
+    offsets, data = string_buffers(texts)
+    ends, rows = [offsets[:1]], []
+    for row in range(len(texts)):
+        at, to, cuts = int(offsets[row]), int(offsets[row + 1]), []
+        while at + most < to:
+            at += most
+            while at < to and not len(found := np.flatnonzero(separates[data[at:min(at + 4096, to)]])):
+                at += 4096
+            if at >= to:
+                break
+            at += int(found[0])
+            cuts.append(at)
+        ends.append(np.array([*cuts, to], np.int64))
+        rows.append(len(cuts) + 1)
+    pieces = np.concatenate(ends)
+    return (pa.LargeStringArray.from_buffers(len(pieces) - 1, pa.py_buffer(pieces), pa.py_buffer(data)),
+            np.repeat(np.arange(len(texts)), np.array(rows, np.int64)))
+
+
 def _runs(data: np.ndarray, cuts: np.ndarray, kind: WordClass) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of each run of word bytes; no run crosses a position in ``cuts``."""
     inside = np.zeros(len(data) + 2, bool)

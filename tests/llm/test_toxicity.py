@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
+from relgraph.llm import toxicity
 from relgraph.llm.queries import toxicity_scores
 from relgraph.llm.toxicity import score, score_toxicity, train, train_on
 
@@ -67,3 +69,13 @@ def test_odd_rows_and_tables(spark, documents, model):
     assert scored.columns.count("toxicity") == 1 and scored.where("toxicity between 0 and 1").count() == 63
     assert score_toxicity(docs.limit(0), fitted).count() == 0
     assert not train_on(docs, marks.limit(0)).weights.any()
+
+
+def test_long_texts_are_scored_in_pieces(monkeypatch):
+    """Pieces of a few bytes give the score of the whole text."""
+    random = np.random.default_rng(5)
+    model = toxicity.ToxicityModel(random.normal(size=1 << 18).astype(np.float32), 0.1)
+    texts = pa.array(["ein Wort, noch EIN Wört " * 30, None, "", "x" * 500, "a b  c" * 40])
+    whole = toxicity.score(texts, model)
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 16)
+    assert np.allclose(toxicity.score(texts, model), whole)
