@@ -7,8 +7,8 @@ text.  After as many rounds as there are bins, each further round fills one bin,
 stays empty.  Two documents agree in a bin with a chance of their similarity, closely
 concentrated, at a cost of a few hashes a shingle instead of one for each bin.
 
-Documents that agree in all bins of a band share a bucket and are candidates.  One bit of each
-of 1024 bins tells most dissimilar pairs without their texts: similar ones differ in few bits.
+Documents that agree in all bins of a band share a bucket and are candidates.  Four bits of each
+bin tell most dissimilar pairs without their texts: similar ones differ in few bins.
 The full sets of all other pairs are compared, and only they decide about a link.
 """
 
@@ -42,14 +42,14 @@ class Similarity:
     bands: int = 30
     band_rows: int = 5
 
-    def most_different_bits(self) -> int:
-        """Bits in which a pair at the threshold may differ: four standard deviations above the mean."""
-        chance = (1 - self.percent / 100) / 2
+    def most_different_bins(self) -> int:
+        """Bins in which a pair at the threshold may show other bits: four standard deviations above the mean."""
+        chance = (1 - self.percent / 100) * 15 / 16
         return int(_BINS * chance + 4 * (_BINS * chance * (1 - chance)) ** 0.5) + 1
 
 
 #: Bins of a sketch.
-_BINS = 1024
+_BINS = 384
 #: Documents of a bucket that one task compares with each other or with as many others.
 _TOGETHER = 4096
 _SKETCH = T.StructType([
@@ -57,6 +57,8 @@ _SKETCH = T.StructType([
     T.StructField("set_a", T.LongType()), T.StructField("set_b", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
     T.StructField("bits", T.BinaryType()),
 ])
+#: Marks the lowest of each four bits.
+_LOWEST = np.uint64(0x1111111111111111)
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,10 @@ def sketches(rows: np.ndarray, hashes: np.ndarray, n_rows: int, bins: int) -> np
             at = rows * bins + (turn - bins)
         # A later round never replaces what an earlier one placed.
         np.minimum.at(flat, at, np.uint64(turn << 48) | value & np.uint64(2**48 - 1))
-        unfilled = (out == empty).any(1)[rows]
+        left = np.unique(rows)
+        unfilled = np.zeros(n_rows, bool)
+        unfilled[left] = (out[left] == empty).any(1)
+        unfilled = unfilled[rows]
         rows, hashes = rows[unfilled], hashes[unfilled]
         if not len(rows):
             break
@@ -111,7 +116,8 @@ def _sketch(how: Similarity):
                 rows, hashes = shingle_sets(batch.column(1)[at:to], how.shingle)
                 size = np.bincount(rows, minlength=to - at)
                 whole = sketches(rows, hashes, to - at, _BINS)
-                bits = np.packbits((whole & np.uint64(1)).astype(np.uint8), axis=1)
+                low = (whole & np.uint64(15)).astype(np.uint8)
+                bits = low[:, ::2] | low[:, 1::2] << 4
                 bins = whole[:, :how.bands * how.band_rows].reshape(to - at, how.bands, how.band_rows)
                 bands = np.broadcast_to(np.arange(1, how.bands + 1, dtype=np.uint64), bins.shape[:2])
                 for k in range(how.band_rows):
@@ -149,7 +155,7 @@ def _confirm(how: Similarity):
 
 
 def _nearest(how: Similarity, most: int):
-    """For each searching vertex its ``most`` nearest candidates in a bucket, by differing bits.
+    """For each searching vertex its ``most`` nearest candidates in a bucket, by differing bins.
 
     A vertex looks for heavier ones only, so each pair is found from one side, and only beyond
     what it has been compared with before.  Vertices that are joined already aren't looked for.
@@ -157,16 +163,21 @@ def _nearest(how: Similarity, most: int):
 
     def of_bucket(b: dict[str, np.ndarray], i: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         for some in np.array_split(i, len(i) * len(b["vertex"]) // (1 << 20) + 1):
-            v = {c: x[some, None] for c, x in b.items() if c != "bits"}
+            v = {c: x[some, None] for c, x in b.items() if c not in ("bits", "bands")}
             possible = ((v["component"] != b["component"]) & ((v["weight"] < b["weight"]) | (v["weight"] == b["weight"]) & (v["vertex"] < b["vertex"]))
                         & (100 * np.minimum(v["size"], b["size"]) >= how.percent * np.maximum(v["size"], b["size"])))
             if b["low"][0] != b["high"][0]:  # two blocks of a large bucket; each with itself is another group
                 possible &= v["block"] != b["block"]
             i, j = np.nonzero(possible)
             i = some[i]
-            differ = np.bitwise_count(b["bits"][i] ^ b["bits"][j]).sum(1, dtype=np.int64)
+            differ = b["bits"][i] ^ b["bits"][j]
+            differ |= differ >> np.uint64(2)
+            differ |= differ >> np.uint64(1)
+            differ = np.bitwise_count(differ & _LOWEST).sum(1, dtype=np.int64)
             beyond = (differ > b["seen"][i]) | (differ == b["seen"][i]) & (b["vertex"][j] > b["last"][i])
-            kept = beyond & (differ <= how.most_different_bits())
+            kept = beyond & (differ <= how.most_different_bins())
+            # A pair is found in the first bucket that it shares.
+            kept[kept] = (b["bands"][i[kept]] != b["bands"][j[kept]])[:, :b["band"][0]].all(1)
             i, j, differ = i[kept], j[kept], differ[kept]
             order = np.lexsort((b["vertex"][j], differ, i))
             i, j, differ = i[order], j[order], differ[order]
@@ -175,8 +186,9 @@ def _nearest(how: Similarity, most: int):
 
     def nearest(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(c, "ascending") for c in ("bucket", "low", "high")])
-        columns = {c: rows[c].to_numpy() for c in rows.column_names if c not in ("bits", "group")}
+        columns = {c: rows[c].to_numpy() for c in rows.column_names if c not in ("bits", "bands", "group")}
         columns["bits"] = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        columns["bands"] = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         ends = np.flatnonzero(np.append(np.any([np.diff(columns[c]) != 0 for c in ("bucket", "low", "high")], axis=0), True)) + 1
         found = [(np.zeros(0, np.int64),) * 3]
         for at, to in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
@@ -211,11 +223,11 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
     same_set = ["n_shingles", "set_a", "set_b"]
     vertices = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                 .agg(F.min("doc_id").alias("vertex"), F.any_value(F.struct("bands", "bits")).alias("s")))
-    members = vertices.select("vertex", F.explode("s.bands").alias("bucket"))
+    members = vertices.select("vertex", F.posexplode("s.bands").alias("band", "bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(members.join(crowded, "bucket"), "buckets")
     weights = buckets.groupBy("vertex").agg(F.sum("n").alias("weight"))
-    looks = stored(vertices.select("vertex", F.col("n_shingles").alias("size"), "s.bits").join(weights, "vertex"), "looks")
+    looks = stored(vertices.select("vertex", F.col("n_shingles").alias("size"), "s.bands", "s.bits").join(weights, "vertex"), "looks")
 
     def link(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose full sets are similar; texts are fetched for these pairs alone."""
@@ -223,13 +235,15 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
         ends = pairs.select(F.explode(F.array("vertex", "pivot")).alias("doc_id")).distinct()
         texts = stored(source.join(ends, "doc_id").select(F.col("doc_id").alias("vertex"), "text"), f"texts-{name}")
         other = texts.select(F.col("vertex").alias("pivot"), F.col("text").alias("pivot_text"))
-        both = pairs.join(texts, "vertex").join(other, "pivot").select("vertex", "pivot", "text", "pivot_text")
+        # Few texts may be in many pairs, which go to all tasks.
+        both = (pairs.join(texts, "vertex").join(other, "pivot").select("vertex", "pivot", "text", "pivot_text")
+                .repartition(shuffle_partitions(spark), "vertex", "pivot"))
         return stored(both.mapInArrow(_confirm(how), "vertex long, pivot long"), f"links-{name}")
 
     heaviest = buckets.join(weights, "vertex").groupBy("bucket").agg(F.max(F.struct("weight", "vertex")).alias("p"))
     links = link(buckets.join(heaviest, "bucket").where(F.col("vertex") != F.col("p.vertex"))
                  .groupBy("vertex").agg(F.max("p").alias("p")).select("vertex", F.col("p.vertex").alias("pivot")), "0")
-    # Vertices that still search, and how far each has got: differing bits and id of the last one it was compared with.
+    # Vertices that still search, and how far each has got: differing bins and id of the last one it was compared with.
     searching = looks.select("vertex", F.lit(-1).cast("long").alias("seen"), F.lit(-1).cast("long").alias("last"))
     turn, most, groups = 0, 1, shuffle_partitions(spark)
     while True:
@@ -237,7 +251,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
         if searching.isEmpty():
             break
         joined = (buckets.join(component, F.col("vertex") == F.col("member"), "left").join(searching, "vertex", "left")
-                  .select("bucket", "vertex", "n", F.coalesce("component", "vertex").alias("component"), F.col("seen").isNotNull().alias("searches"),
+                  .select("bucket", "band", "vertex", "n", F.coalesce("component", "vertex").alias("component"), F.col("seen").isNotNull().alias("searches"),
                           *(F.coalesce(c, F.lit(-1)).cast("long").alias(c) for c in ("seen", "last"))))
         # A bucket whose vertices are all joined, or of which none searches, has nothing left to compare.
         unjoined = (joined.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max("searches").alias("s"))
