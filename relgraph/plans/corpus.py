@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from relgraph.functions.numbering import number_rows
 from relgraph.operators import communities, cooccurrence, corpus, dictionary, lpa, mentions
 from relgraph.operators.pagerank import RANK_SCHEMA, pagerank, prepare_graph, rank_order
-from relgraph.session import cut_lineage, scratch_folder
+from relgraph.session import scratch_folder
 from relgraph.sources import tables
-from relgraph.sources.rounds import RoundStore
+from relgraph.sources.rounds import RoundStore, store_once
 
 DAMPING = 0.85
 RANK_ROUNDS = 10
@@ -38,13 +38,17 @@ LINE = ["file_name", "line_no"]
 class CorpusGraph:
     """All stages of the corpus graph over one folder of input tables.
 
-    ``state`` is the folder where iterative stages store their rounds; by
-    default a new folder under the session's checkpoint folder.
+    ``state`` is the folder where the graph and each round of the iterative stages
+    are stored; by default a new folder under the session's checkpoint folder.  A
+    run with the same folder continues after the last stored round, without
+    reading the text again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, state: str | None = None,
+                 rank_rounds: int = RANK_ROUNDS, label_rounds: int = LPA_ROUNDS):
         self.spark = spark
         self.folder = folder
+        self.rank_rounds, self.label_rounds = rank_rounds, label_rounds
         self.state = state or scratch_folder(spark, "corpus-graph")
 
     # -- text to graph --
@@ -80,7 +84,8 @@ class CorpusGraph:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return cut_lineage(cooccurrence.normalize(self.pair_counts).select("src", "dst", "cnt", "weight"))
+        return store_once(self.spark, f"{self.state}/weights",
+                          lambda: cooccurrence.normalize(self.pair_counts).select("src", "dst", "cnt", "weight"))
 
     @cached_property
     def vertices(self) -> DataFrame:
@@ -94,12 +99,12 @@ class CorpusGraph:
     def rank_store(self) -> RoundStore:
         return RoundStore(self.spark, f"{self.state}/pagerank", RANK_SCHEMA)
 
-    def run_pagerank(self, iterations: int = RANK_ROUNDS) -> DataFrame:
-        return pagerank(prepare_graph(self.weights), iterations, self.rank_store(), DAMPING)
+    def run_pagerank(self, iterations: int | None = None) -> DataFrame:
+        return pagerank(prepare_graph(self.weights), iterations or self.rank_rounds, self.rank_store(), DAMPING)
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return self.run_pagerank(RANK_ROUNDS)
+        return self.run_pagerank()
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -108,7 +113,8 @@ class CorpusGraph:
 
     # -- communities --
     def label_store(self, variant: str) -> RoundStore:
-        return RoundStore(self.spark, f"{self.state}/labels/variant={variant}", lpa.LABEL_SCHEMA)
+        seeds = f"ranks-{self.rank_rounds}" if variant == "ordered" else "names"
+        return RoundStore(self.spark, f"{self.state}/labels/variant={variant}/seeds={seeds}", lpa.LABEL_SCHEMA)
 
     @cached_property
     def vote_graph(self) -> lpa.VoteGraph:
@@ -122,12 +128,12 @@ class CorpusGraph:
     def seeds_by_rank(self) -> DataFrame:
         return lpa.seeds_by_rank(self.ranks)
 
-    def run_sync(self, iterations: int = LPA_ROUNDS, trace=None) -> DataFrame:
-        return lpa.propagate(self.vote_graph, self.seeds_by_name, iterations,
+    def run_sync(self, iterations: int | None = None, trace=None) -> DataFrame:
+        return lpa.propagate(self.vote_graph, self.seeds_by_name, iterations or self.label_rounds,
                              self.label_store("sync"), ordered=False, trace=trace)
 
-    def run_ordered(self, iterations: int = LPA_ROUNDS, trace=None) -> DataFrame:
-        return lpa.propagate(self.vote_graph, self.seeds_by_rank, iterations,
+    def run_ordered(self, iterations: int | None = None, trace=None) -> DataFrame:
+        return lpa.propagate(self.vote_graph, self.seeds_by_rank, iterations or self.label_rounds,
                              self.label_store("ordered"), ordered=True, trace=trace)
 
     @cached_property
@@ -147,12 +153,34 @@ class CorpusGraph:
         return communities.by_rank(self.ordered_labels, self.ranks)
 
     def label_history(self) -> DataFrame:
-        """Rounds 0..5 of both variants as (variant, round, id, label)."""
+        """All rounds of both variants as (variant, round, id, label)."""
         self.sync_labels, self.ordered_labels
-        parts = [self.label_store(v).history(LPA_ROUNDS).select(F.lit(v).alias("variant"), "round", "id", "label")
+        parts = [self.label_store(v).history(self.label_rounds).select(F.lit(v).alias("variant"), "round", "id", "label")
                  for v in ("sync", "ordered")]
         return parts[0].unionByName(parts[1])
 
     def rank_history(self) -> DataFrame:
         self.ranks
-        return self.rank_store().history(RANK_ROUNDS)
+        return self.rank_store().history(self.rank_rounds)
+
+
+class TextFolderGraph(CorpusGraph):
+    """The same stages over a folder of plain-text files, in which every line is current.
+
+    ``names`` is a dictionary as :func:`relgraph.operators.dictionary.load_dictionary` returns it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: DataFrame, state: str | None = None,
+                 rank_rounds: int = RANK_ROUNDS, label_rounds: int = LPA_ROUNDS):
+        super().__init__(spark, folder, state, rank_rounds, label_rounds)
+        self.names = names
+
+    @cached_property
+    def current_lines(self) -> DataFrame:
+        return tables.read_corpus_text(self.spark, self.folder, stored=f"{self.state}/lines")
+
+    @cached_property
+    def token_mentions(self) -> DataFrame:
+        # Files in different subfolders may share a name.
+        lines = self.current_lines.select(F.col("file_path").alias("file_name"), "line_no", "line")
+        return mentions.token_mentions(lines, self.names, LINE)

@@ -14,7 +14,7 @@ from relgraph.functions.numbering import number_rows
 from relgraph.operators import communities, cooccurrence, corpus, dictionary, export, lpa, mentions, stats
 from relgraph.operators.pagerank import (RANK_SCHEMA, convergence_trace, pagerank, pagerank_until_converged,
                                          prepare_graph, rank_order)
-from relgraph.plans.corpus import LPA_ROUNDS, RANK_ROUNDS, CorpusGraph
+from relgraph.plans.corpus import LPA_ROUNDS, RANK_ROUNDS, CorpusGraph, TextFolderGraph
 from relgraph.session import scratch_folder
 from relgraph.sources import layouts, tables
 from relgraph.sources.gexf import write_gexf
@@ -197,8 +197,9 @@ def name_reach_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- ranking --
 
-def pagerank_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return CorpusGraph(spark, folder).ranks
+def pagerank_ranks(spark: SparkSession, folder: str, state: str | None = None, rounds: int = RANK_ROUNDS) -> DataFrame:
+    """Ranks after ``rounds`` rounds; a run with the same ``state`` folder continues after its last stored round."""
+    return CorpusGraph(spark, folder, state, rank_rounds=rounds).ranks
 
 
 def central_names_from_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -270,12 +271,12 @@ def label_seeds_by_rank(spark: SparkSession, folder: str) -> DataFrame:
     return CorpusGraph(spark, folder).seeds_by_rank
 
 
-def lpa_sync_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return CorpusGraph(spark, folder).sync_labels
+def lpa_sync_labels(spark: SparkSession, folder: str, state: str | None = None, rounds: int = LPA_ROUNDS) -> DataFrame:
+    return CorpusGraph(spark, folder, state, label_rounds=rounds).sync_labels
 
 
-def lpa_ordered_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return CorpusGraph(spark, folder).ordered_labels
+def lpa_ordered_labels(spark: SparkSession, folder: str, state: str | None = None, rounds: int = LPA_ROUNDS) -> DataFrame:
+    return CorpusGraph(spark, folder, state, label_rounds=rounds).ordered_labels
 
 
 def lpa_round_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,10 +304,7 @@ def communities_by_degree(spark: SparkSession, folder: str, out: str | None = No
 
 
 def communities_by_rank(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = CorpusGraph(spark, folder).communities_by_rank
-    layouts.write_results(result, out or scratch_folder(spark, "communities-by-rank"), "communities_ranks",
-                          ["position"])
-    return result
+    return _ranked_communities(CorpusGraph(spark, folder), out)
 
 
 def community_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,9 +344,25 @@ def name_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the whole pipeline and its outputs --
 
-def mine_relationships(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Text to ranked communities in one call, written as 'id TAB community TAB rank'."""
-    return communities_by_rank(spark, folder, out)
+def mine_relationships(spark: SparkSession, folder: str, out: str | None = None, state: str | None = None,
+                       rank_rounds: int = RANK_ROUNDS, label_rounds: int = LPA_ROUNDS) -> DataFrame:
+    """Text to ranked communities in one call, written as 'id TAB community TAB rank'.
+
+    A run with the same ``state`` folder continues after the last round that an earlier one stored.
+    """
+    return _ranked_communities(CorpusGraph(spark, folder, state, rank_rounds, label_rounds), out)
+
+
+def mine_text_folder(spark: SparkSession, text_folder: str, names: DataFrame, out: str | None = None, state: str | None = None,
+                     rank_rounds: int = 20, label_rounds: int = 8) -> DataFrame:
+    """The same for a folder of plain-text files and a dictionary (one entry a row, in ``name``)."""
+    return _ranked_communities(TextFolderGraph(spark, text_folder, names, state, rank_rounds, label_rounds), out)
+
+
+def _ranked_communities(graph: CorpusGraph, out: str | None) -> DataFrame:
+    result = graph.communities_by_rank
+    layouts.write_results(result, out or scratch_folder(graph.spark, "communities-by-rank"), "communities_ranks", ["position"])
+    return result
 
 
 def results_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ an error, never silently replaced or skipped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,31 @@ class IncompleteRoundError(RuntimeError):
     """A stored round is missing or was only partly written."""
 
 
+def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``path``; when there is none yet, what ``build`` returns, stored there.
+
+    A table that was only partly written is an error, like a partly written round.
+    """
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        build().write.mode("errorifexists").parquet(path)
+    elif not fs.exists(_fs_path(spark, f"{path}/_SUCCESS")[1]):
+        raise IncompleteRoundError(f"{path} was only partly written; remove it before continuing the run")
+    return spark.read.parquet(path)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds results that were written to the end."""
+    fs, p = _fs_path(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def _fs_path(spark: SparkSession, path: str):
+    """File system access through the cluster's Hadoop configuration."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 class RoundStore:
     """Rounds ``0, 1, ...`` of one iterative job, with the row ``schema`` of a round."""
 
@@ -29,14 +55,8 @@ class RoundStore:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    # -- file system access through the cluster's Hadoop configuration --
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
     def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
+        fs, p = _fs_path(self.spark, path)
         return bool(fs.exists(p))
 
     def round_path(self, r: int) -> str:
@@ -50,7 +70,7 @@ class RoundStore:
         """Every round folder found, mapped to whether it is complete."""
         if not self._exists(self.path):
             return {}
-        fs, p = self._fs_path(self.path)
+        fs, p = _fs_path(self.spark, self.path)
         found = {}
         for status in fs.listStatus(p):
             name = status.getPath().getName()

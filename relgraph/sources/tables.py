@@ -9,10 +9,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relgraph.session import scratch_folder
+from relgraph.sources.rounds import store_once
+
 CORPUS_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -69,26 +72,33 @@ def read_lineitem(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lineitem", LINEITEM_SCHEMA)
 
 
-def read_corpus_text(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Scan a folder of plain-text novel files into ``(file_name, line_no, line)``.
+def read_corpus_text(spark: SparkSession, path: str, glob: str | None = None, stored: str | None = None) -> DataFrame:
+    """Read a folder of plain-text files into ``(file_path, file_name, line_no, line)``.
+
+    A line ends at LF, CR or CRLF; a byte-order mark that opens a file is dropped, all other text
+    stays as it is.  ``glob`` filters file names before anything is read (for instance an
+    author's pen-name prefix); subfolders are read too.
 
-    Each file is read whole (``wholetext``) and split on LF, so line numbers are
-    exact 0-based positions in the file; files are distributed across tasks.
-    A trailing CR of a CRLF file is removed.  ``glob`` filters file names
-    before anything is read (for instance an author's pen-name prefix).
+    Large files are read in splits by many tasks.  The lines are stored once as a table, at
+    ``stored`` or in a new folder, since how files are split may differ the next time they are read.
+    There each split's lines are counted, which gives every line its 0-based place in its file.
+    A table that an earlier run stored is used again.
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    files = files.withColumn("file_name", F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B"))))
-    # A file ending in a line break has no extra empty line after it.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (files
-            .select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
-            .select("file_name", F.col("line_no").cast("long"),
-                    F.regexp_replace("line", r"\r\z", "").alias("line")))
+
+    def as_read() -> DataFrame:
+        return reader.text(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+                                        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
+                                        F.col("value").alias("line"))
+
+    lines = store_once(spark, stored or scratch_folder(spark, "corpus-text"), as_read)
+    splits = lines.groupBy("file_path", "block").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    places = splits.select("file_path", "block", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    name = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.join(places, ["file_path", "block"]).select("file_path", name.alias("file_name"), (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
