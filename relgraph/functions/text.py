@@ -15,6 +15,11 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def is_plain_count(c) -> Column:
+    """True for a whole number from 0 up, written in ASCII digits only."""
+    return col_of(c).rlike(r"^[0-9]+\z")
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -24,13 +24,27 @@ def clean(link_lines: DataFrame) -> DataFrame:
     has_tab = F.instr("text", "\t") > 0
     return (link_lines.select(*LINE_KEY, text.alias("text"))
             .where(F.col("text") != "")
-            .withColumn("src", F.when(has_tab, F.substring_index("text", "\t", 1))))
+            .withColumn("src", F.when(has_tab, F.substring_index("text", "\t", 1)))
+            .withColumn("rest", F.expr("substring(text, instr(text, '\t') + 1)")))
+
+
+def clean_ranking(ranking_lines: DataFrame) -> DataFrame:
+    """Cleaned lines ``src<TAB>rank<TAB>entries`` with ``rank`` as a number; ``src`` is null where the rank is no finite one."""
+    c = clean(ranking_lines)
+    number = F.when(F.instr("rest", "\t") > 0, F.substring_index("rest", "\t", 1))
+    ranked = (c.withColumn("rank", finite_number(number)).withColumn("rest", F.expr("substring(rest, instr(rest, '\t') + 1)")))
+    return ranked.withColumn("src", F.when(F.col("rank").isNotNull(), F.col("src")))
+
+
+def finite_number(text) -> F.Column:
+    """A decimal number as a double; null for anything else and for what no finite double holds."""
+    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def entries(cleaned: DataFrame) -> DataFrame:
     """Explode each cleaned line into its entries with their 0-based position."""
-    rest = F.expr("substring(text, instr(text, '\t') + 1)")
-    pieces = F.filter(F.split(rest, " ", -1), lambda p: p != "")
+    pieces = F.filter(F.split("rest", " ", -1), lambda p: p != "")
     return (cleaned.where(F.col("src").isNotNull())
             .select(*LINE_KEY, "text", "src", F.posexplode(pieces).alias("pos", "entry"))
             .withColumn("colons", F.size(F.split("entry", ":", -1)) - 1)
@@ -41,9 +55,9 @@ def entries(cleaned: DataFrame) -> DataFrame:
                         & ~F.isnan("weight") & (F.abs("weight") != F.lit(float("inf")))))
 
 
-def line_checks(cleaned: DataFrame) -> DataFrame:
+def line_checks(cleaned: DataFrame, may_be_empty: bool = False) -> DataFrame:
     """Per cleaned line: whether it is well formed, has a non-positive weight or
-    repeats a target, with its entries kept as an array for later use."""
+    repeats a target.  A line without entries is well formed only if it ``may_be_empty``."""
     e = entries(cleaned)
     per_line = e.groupBy(*LINE_KEY).agg(
         F.min(F.col("ok").cast("int")).alias("all_ok"),
@@ -52,9 +66,9 @@ def line_checks(cleaned: DataFrame) -> DataFrame:
         F.countDistinct("dst").alias("distinct_dst"))
     return (cleaned.join(per_line, LINE_KEY, "left")
             .withColumn("well_formed", F.col("src").isNotNull() & (F.col("src") != "")
-                        & F.coalesce(F.col("all_ok") == 1, F.lit(False)))
-            .withColumn("non_positive", F.col("well_formed") & (F.col("min_weight") <= 0))
-            .withColumn("repeated_target", F.col("well_formed") & (F.col("distinct_dst") < F.col("n"))))
+                        & F.coalesce(F.col("all_ok") == 1, F.lit(may_be_empty) & (F.col("rest") == "")))
+            .withColumn("non_positive", F.col("well_formed") & F.coalesce(F.col("min_weight") <= 0, F.lit(False)))
+            .withColumn("repeated_target", F.col("well_formed") & F.coalesce(F.col("distinct_dst") < F.col("n"), F.lit(False))))
 
 
 def parse(link_lines: DataFrame) -> DataFrame:
@@ -68,7 +82,12 @@ def parse(link_lines: DataFrame) -> DataFrame:
 def quarantine(link_lines: DataFrame) -> DataFrame:
     """Lines graph jobs must exclude, with the first reason that applies:
     malformed, non_positive_weight, repeated_target, conflicting_source, repeated_line."""
-    checked = line_checks(clean(link_lines))
+    return set_aside(clean(link_lines))
+
+
+def set_aside(cleaned: DataFrame, may_be_empty: bool = False) -> DataFrame:
+    """:func:`quarantine` for lines that are cleaned and split already."""
+    checked = line_checks(cleaned, may_be_empty)
     first = (F.when(~F.col("well_formed"), "malformed")
              .when(F.col("non_positive"), "non_positive_weight")
              .when(F.col("repeated_target"), "repeated_target"))
@@ -110,10 +129,8 @@ def kept_lines(link_lines: DataFrame) -> DataFrame:
 def clean_edges(link_lines: DataFrame) -> DataFrame:
     """The graph jobs' edge table: entries of kept lines with the line's degree,
     plus ``pos`` (the entry's place in its line)."""
-    kept = kept_lines(link_lines)
-    e = entries(kept)
     degree = F.count(F.lit(1)).over(Window.partitionBy("src"))
-    return e.select("src", "dst", "weight", F.col("pos").cast("int"), degree.alias("degree"))
+    return entries(kept_lines(link_lines)).select("src", "dst", "weight", F.col("pos").cast("int"), degree.alias("degree"), *LINE_KEY)
 
 
 def violations(link_lines: DataFrame) -> DataFrame:

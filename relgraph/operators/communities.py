@@ -64,3 +64,24 @@ def agreement(sync: DataFrame, ordered: DataFrame) -> DataFrame:
     o_size = o.groupBy("ordered_community").agg(F.count(F.lit(1)).alias("ordered_size"))
     return shared.join(s_size, "sync_community").join(o_size, "ordered_community") \
         .select("sync_community", "ordered_community", "shared", "sync_size", "ordered_size")
+
+
+def quality(history: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per variant and round: communities, vertices of the largest, and modularity.
+
+    ``history`` has (variant, round, id, label), ``pairs`` (src, dst, cnt) in both directions.
+    Modularity compares the share of shared lines within communities with the share expected
+    by chance: ``inside / total - (all / total) ** 2``, summed over labels.  Only sums per label
+    leave the tasks.
+    """
+    run = ["variant", "round"]
+    label_of = history.select(*run, F.col("id").alias("src"), F.col("label").alias("src_label"))
+    other = history.select(*run, F.col("id").alias("dst"), F.col("label").alias("dst_label"))
+    ties = (pairs.select("src", "dst", "cnt").join(label_of, "src").join(other, [*run, "dst"])
+            .groupBy(*run, F.col("src_label").alias("label"))
+            .agg(F.sum("cnt").alias("all"), F.sum(F.when(F.col("src_label") == F.col("dst_label"), F.col("cnt")).otherwise(0)).alias("inside")))
+    total = F.sum("all")
+    modularity = F.sum("inside") / total - F.sum(F.col("all").cast("double") ** 2) / total.cast("double") ** 2
+    sizes = history.groupBy(*run, "label").agg(F.count("*").alias("size")).groupBy(*run).agg(
+        F.count("*").alias("communities"), F.max("size").alias("largest"))
+    return sizes.join(ties.groupBy(*run).agg(modularity.alias("modularity")), run).select(*run, "communities", "largest", "modularity")

@@ -10,9 +10,11 @@ edge; a vertex without usable edges keeps its label.
 *Ordered*: vertices are visited in ascending id order and read the labels of
 this round for neighbours that sort before them, last round's for the rest.
 The id order is cut into ranges of about equally many edges.  One task sweeps a
-range in order; all ranges are swept at once and again until no label changes.
-After pass ``k`` the first ``k`` ranges are final, so there are never more passes
-than ranges, and the result equals one sequential sweep.
+range in order; all ranges are swept at once, and then again those that saw a label
+change in an earlier range.  After pass ``k`` the first ``k`` ranges are final, so
+there are never more passes than ranges, and the result equals one sequential sweep.
+Only edges to earlier vertices of the same range depend on the sweep.  The votes of all
+others are summed up before it, so a vertex with very many edges makes no large task.
 
 Counts are summed as longs, weights as doubles rounded to 12 decimals, so that
 ties are ties whatever the order of summation.
@@ -59,10 +61,19 @@ class VoteGraph:
         self.vertex_count = ends.distinct().count()
 
     @cached_property
-    def ranges(self) -> tuple[DataFrame, int]:
-        """The edges with the range of their ``src``, and the number of ranges."""
+    def ranges(self) -> tuple[DataFrame, DataFrame, int]:
+        """Edges whose vote depends on the sweep of a range, all others, and the number of ranges.
+
+        Both have the ``range`` of their ``src``; the others tell by ``sweeps`` whether ``src`` has dependent ones too.
+        """
         n = self.edges.count() // self.edges_per_range + 1
-        return cut_lineage(self.edges.repartitionByRange(n, "src").withColumn("range", F.spark_partition_id())), n
+        ranged = cut_lineage(self.edges.repartitionByRange(n, "src").withColumn("range", F.spark_partition_id()))
+        home = ranged.groupBy(F.col("src").alias("dst")).agg(F.min("range").alias("home"))
+        depends = F.coalesce((F.col("home") == F.col("range")) & (F.col("dst") < F.col("src")), F.lit(False))
+        marked = cut_lineage(ranged.join(home, "dst", "left").select("range", "src", "dst", "w", depends.alias("depends")))
+        sweeping = marked.where("depends").select("src").distinct().withColumn("sweeps", F.lit(True))
+        free = marked.where("not depends").join(sweeping, "src", "left").fillna(False, "sweeps").drop("depends")
+        return marked.where("depends").drop("depends"), cut_lineage(free), n
 
     def labels_side(self, labels: DataFrame) -> DataFrame:
         side = labels.select(F.col("id").alias("dst"), "label")
@@ -99,43 +110,92 @@ def sync_round(graph: VoteGraph, labels: DataFrame) -> DataFrame:
     return _adopt(labels, graph.vote(entries))
 
 
-def _sweep(edges: pd.DataFrame) -> pd.DataFrame:
-    """Let the vertices of one range vote in id order, each with the labels decided before it."""
+def _sweep(votes: pd.DataFrame) -> pd.DataFrame:
+    """Let the vertices of one range vote in id order, each with the labels decided before it.
+
+    Rows without ``dst`` are votes that are known already, the others stand for the label of ``dst``.
+    """
     decided: dict[str, int] = {}
-    rows = sorted(zip(edges["src"], edges["dst"], edges["w"], edges["label"], strict=True))
+    rows = sorted(zip(votes["src"], votes["dst"].fillna(""), votes["w"], votes["label"], strict=True))
     for src, entries in groupby(rows, key=lambda row: row[0]):
-        votes: dict[int, float] = defaultdict(int)
+        votes_of: dict[int, float] = defaultdict(int)
         for _, dst, w, label in entries:
-            votes[decided.get(dst, label)] += w
-        decided[src] = min(votes, key=lambda label: (-round(votes[label], 12), label))
+            votes_of[decided.get(dst, label) if dst else label] += w
+        decided[src] = min(votes_of, key=lambda label: (-round(votes_of[label], 12), label))
     return pd.DataFrame({"src": list(decided), "won": list(decided.values())})
 
 
+def _changing(current: DataFrame, won: DataFrame) -> DataFrame:
+    """``current`` with the labels that were won, and whether they are new."""
+    label = F.coalesce("won", "label")
+    return (current.join(won, F.col("id") == F.col("src"), "left")
+            .select("id", label.alias("label"), "was", (label != F.col("label")).alias("changed")))
+
+
 def ordered_round(graph: VoteGraph, previous: DataFrame, scratch: str) -> tuple[DataFrame, int]:
     """One ordered round; returns the new labels and the number of passes.
 
     All passes but the last possible one are written under ``scratch``, a folder
-    in shared storage, to see whether they changed anything.
+    in shared storage, to see which ranges have to be swept again.
     """
-    edges, ranges = graph.ranges
+    dependent, free, ranges = graph.ranges
     current = previous.select("id", "label", F.col("label").alias("was"))
-    for number in range(1, ranges + 1):
+    number = 1
+    while True:
         side = current.select(F.col("id").alias("dst"), "label", "was")
         if graph.vertex_count <= BROADCAST_VERTICES:
             side = F.broadcast(side)
         seen = F.when(F.col("dst") < F.col("src"), F.col("label")).otherwise(F.col("was"))
-        won = (edges.join(side, "dst").select("range", "src", "dst", "w", seen.alias("label"))
-               .groupBy("range").applyInPandas(_sweep, "src string, won long"))
-        label = F.coalesce("won", "was")
-        new = (current.join(won, F.col("id") == F.col("src"), "left")
-               .select("id", label.alias("label"), "was", (label != F.col("label")).alias("changed")))
-        if number < ranges:
-            new.write.mode("errorifexists").parquet(f"{scratch}/pass={number}")
-            new = previous.sparkSession.read.schema(new.schema).parquet(f"{scratch}/pass={number}")
-            if new.where("changed").isEmpty():
+        votes = (free.join(side, "dst").select("range", "src", "sweeps", seen.alias("label"), "w")
+                 .groupBy("range", "src", "sweeps", "label").agg(F.sum("w").alias("w")))
+        first = F.min_by("label", F.struct(F.negative(F.round("w", 12)), F.col("label")))
+        alone = votes.where("not sweeps").groupBy("range", "src").agg(first.alias("label"), F.max("w").alias("w"))
+        none = F.lit(None).cast("string").alias("dst")
+        rows = (votes.where("sweeps").select("range", "src", none, "label", "w").union(alone.select("range", "src", none, "label", "w"))
+                .union(dependent.join(side, "dst").select("range", "src", "dst", "label", "w")))
+        new = _changing(current, rows.groupBy("range").applyInPandas(_sweep, "src string, won long"))
+        if number == ranges:
+            return new.select("id", "label"), number
+        new.write.mode("errorifexists").parquet(f"{scratch}/pass={number}")
+        new = previous.sparkSession.read.schema(new.schema).parquet(f"{scratch}/pass={number}")
+        changed = new.where("changed").select(F.col("id").alias("dst"))
+        again = graph.ranges[1].where("dst < src").join(changed, "dst", "left_semi").select("range").distinct()
+        if again.isEmpty():
+            return new.select("id", "label"), number
+        free, dependent = (edges.join(again, "range", "left_semi") for edges in (graph.ranges[1], graph.ranges[0]))
+        current, number = new.drop("changed"), number + 1
+
+
+def settling_passes(graph: VoteGraph, seeds: DataFrame, iterations: int, scratch: str) -> list[tuple[int, int, int, int]]:
+    """How each ordered round settles when all vertices vote at once, again and again.
+
+    Vertices see the last pass's labels of those before them and the last round's of all others.
+    Returns for each round its number, the passes up to the first without a change, the vertices
+    with a new label, and the label changes of all passes.  After its first pass a round only asks
+    vertices that saw a change, so late passes touch few edges.
+    """
+    spark, labels, trace = seeds.sparkSession, seeds.select("id", "label"), []
+    for r in range(1, iterations + 1):
+        current, edges, passes, changes = labels.withColumn("was", F.col("label")), graph.edges, 0, 0
+        while True:
+            passes += 1
+            side = current.select(F.col("id").alias("dst"), "label", "was")
+            seen = F.when(F.col("dst") < F.col("src"), F.col("label")).otherwise(F.col("was"))
+            won = graph.vote(edges.join(side, "dst").select("src", seen.alias("label"), "w"))
+            path = f"{scratch}/round={r}/pass={passes}"
+            _changing(current, won).write.mode("errorifexists").parquet(path)
+            new = spark.read.schema("id string, label long, was long, changed boolean").parquet(path)
+            changed = new.where("changed").select(F.col("id").alias("dst"))
+            n = changed.count()
+            changes += n
+            current = new.drop("changed")
+            if not n:
                 break
-        current = new.drop("changed")
-    return new.select("id", "label"), number
+            touched = graph.edges.where("dst < src").join(changed, "dst", "left_semi").select("src").distinct()
+            edges = graph.edges.join(touched, "src", "left_semi")
+        trace.append((r, passes, current.where("label != was").count(), changes))
+        labels = current.select("id", "label")
+    return trace
 
 
 def propagate(graph: VoteGraph, seeds: DataFrame, iterations: int, store: RoundStore,

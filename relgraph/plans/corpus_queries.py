@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from relgraph.functions.numbering import number_rows
 from relgraph.operators import communities, cooccurrence, corpus, dictionary, export, lpa, mentions, stats
+from relgraph.operators.components import connected_components
 from relgraph.operators.pagerank import (RANK_SCHEMA, convergence_trace, pagerank, pagerank_until_converged,
                                          prepare_graph, rank_order)
 from relgraph.plans.corpus import LPA_ROUNDS, RANK_ROUNDS, CorpusGraph, TextFolderGraph
 from relgraph.session import scratch_folder
 from relgraph.sources import layouts, tables
 from relgraph.sources.gexf import write_gexf
-from relgraph.sources.rounds import RoundStore
+from relgraph.sources.rounds import RoundStore, store_once
 
 LINE = ["file_name", "line_no"]
 TARGET_AUTHOR = "yunhai"
@@ -403,3 +404,29 @@ def cooccurrence_graph_job(spark: SparkSession, folder: str, out: str | None = N
     out = out or scratch_folder(spark, "cooccurrence-graph")
     layouts.write_results(adjacency, out, "adjacency", ["id"])
     return adjacency
+
+
+# -- other questions to the graph --
+
+def raw_text_pagerank(spark: SparkSession, folder: str, out: str | None = None, state: str | None = None,
+                      rounds: int = RANK_ROUNDS) -> DataFrame:
+    """PageRank of the names in text that was never segmented; written as 'id TAB rank' lines."""
+    state = state or scratch_folder(spark, "raw-text-pagerank")
+    weights = store_once(spark, f"{state}/weights", lambda: cooccurrence.normalize(raw_text_pair_counts(spark, folder)))
+    ranks = pagerank(prepare_graph(weights), rounds, RoundStore(spark, f"{state}/pagerank", RANK_SCHEMA))
+    ranked = number_rows(ranks, rank_order()).select("id", "rank", "position")
+    layouts.write_results(ranked, out or scratch_folder(spark, "raw-text-ranking"), "ranks", ["position"])
+    return ranked
+
+
+def separate_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that a chain of shared lines links, as groups named by their smallest member."""
+    groups = connected_components(CorpusGraph(spark, folder).weights)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    return groups.join(sizes, "component").select(F.col("vertex").alias("id"), F.col("component").alias("group_id"), "size")
+
+
+def community_quality_by_round(spark: SparkSession, folder: str, state: str | None = None, rounds: int = 10) -> DataFrame:
+    """Number, largest size and modularity of the communities after each round of both propagations."""
+    g = CorpusGraph(spark, folder, state, label_rounds=rounds)
+    return communities.quality(g.label_history(), g.weights)

@@ -173,7 +173,7 @@ def test_a_long_chain_needs_no_more_passes_than_ranges(spark, tmp_path):
     store, trace = RoundStore(spark, str(tmp_path / "ordered"), lpa.LABEL_SCHEMA), []
     got = lpa.propagate(graph, spark.createDataFrame(list(seeds.items()), "id string, label long"), 2, store, ordered=True, trace=trace)
     assert {r.id: r.label for r in got.collect()} == sequential_sweep(names, edges, seeds, 2)
-    assert graph.ranges[1] == 4 and all(passes <= 4 for _, passes in trace)
+    assert graph.ranges[2] == 4 and all(passes <= 4 for _, passes in trace)
 
 
 @pytest.mark.parametrize("ordered", [False, True])
