@@ -2,6 +2,8 @@
 
 A page is a row of text blocks.  A linear classifier gives each block a cost for calling it
 content and one for calling it boilerplate; these are the capacities to the two terminals.
+Where neither tags nor names tell what a block is, its words do: their odds are fitted on blocks
+of other pages whose tags or names tell.
 Neighbouring blocks, and blocks of one container, are tied by edges that are stronger the
 closer they are in the document tree.  The cheapest cut labels all blocks at once, so a short
 paragraph follows the text around it.
@@ -10,11 +12,13 @@ paragraph follows the text around it.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +32,16 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 _BOILERPLATE_TAGS = set("nav footer aside form menu dialog".split())
 _MAIN_TAGS = {"article", "main"}
 _HEAD_TAGS = set("head title meta link base style script noscript template".split())
+#: Size of a table of word odds.
+WORD_PLACES = 1 << 16
 #: Words in a class, id or role that mark parts around an article.
 _BOILERPLATE_NAMES = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies copyright
 disqus footer legal login menu modal nav navbar navigation newsletter notice pagination popup promo promotion related recommended replies reply
 respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget complementary alert""".split())
+#: An article with one of these as a whole class is written by a reader; other names on an article say what it is about.
+_BY_READERS = {"comment", "reply"}
+#: Elements of running text.  One is boilerplate only if all of its name says so: "cookie-notice", but not "comment-lead".
+_TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: In a name such as "has-sidebar" these say what else is on the page, not what the element is.
 _ELSEWHERE = {"has", "with", "without", "no"}
@@ -48,6 +58,7 @@ class BlockWeights:
     per_100_chars: float = 0.5
     neighbour: float = 1.0
     same_container: float = 0.5
+    most_by_words: float = 6.0
 
 
 @dataclass
@@ -64,6 +75,7 @@ class _Open:
     in_main: bool
     hidden: bool
     link: bool
+    in_article: bool = False
     part: int = 0
     article: int = 0
 
@@ -83,6 +95,8 @@ class _Block:
     depth: int
     odds: float
     part: int
+    in_main: bool
+    boilerplate: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -115,7 +129,8 @@ class _Blocks(HTMLParser):
         names: set[str] = set()
         for name in (x for k, v in attrs if v and k in ("class", "id", "role") for x in v.split()):
             parts = {x.lower() for x in _PART.findall(name)}
-            names |= parts if not parts & _ELSEWHERE else set()
+            if not (parts & _ELSEWHERE or tag in _TEXT_TAGS and not parts <= _BOILERPLATE_NAMES):
+                names |= parts if tag not in _MAIN_TAGS or top.in_article else {name.lower()} & _BY_READERS
         outer = tag == "header" or "header" in names and not inline
         bad = tag in _BOILERPLATE_TAGS or bool(names & _BOILERPLATE_NAMES) and tag != "body" or outer and not top.in_main
         main = tag in _MAIN_TAGS or "main" in names
@@ -133,7 +148,8 @@ class _Blocks(HTMLParser):
             self._containers += tag != "p"
             self._new = True
         container = self._containers if not inline and tag != "p" else top.container
-        self._open.append(_Open(tag, container, top.depth + (not inline), odds, top.in_main or main, hidden, top.link or tag == "a", part, article))
+        self._open.append(_Open(tag, container, top.depth + (not inline), odds, top.in_main or main, hidden, top.link or tag == "a",
+                                top.in_article or tag == "article", part, article))
         self._count[tag] = self._count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -154,7 +170,7 @@ class _Blocks(HTMLParser):
         if top.hidden or self._new and not data.strip():
             return
         if self._new:
-            self.blocks.append(_Block(top.container, top.depth, top.odds, top.part))
+            self.blocks.append(_Block(top.container, top.depth, top.odds, top.part, top.in_main))
             self._new = False
         block = self.blocks[-1]
         block.parts.append(data)
@@ -181,7 +197,8 @@ class _Blocks(HTMLParser):
         for i, one in enumerate(self._parts[1:], 1):
             counts.append(counts[one.outer] + (i not in around))
         for block in self.blocks:
-            block.odds += self._weights.in_boilerplate * counts[block.part]
+            block.boilerplate = counts[block.part]
+            block.odds += self._weights.in_boilerplate * block.boilerplate
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -238,16 +255,59 @@ def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[
                 break
 
 
-def main_text(html: str | None, weights: BlockWeights = BlockWeights()) -> str:
-    """The content blocks of a page, one a line."""
+def _blocks(html: str | None, weights: BlockWeights) -> tuple[list[_Block], list[str]]:
+    """The blocks of a page that hold text, and their texts."""
     parser = _Blocks(weights)
     parser.feed(html or "")
     parser.close()
-    blocks, texts = [], []
-    for block in parser.blocks:
-        if text := " ".join("".join(block.parts).split()):
-            blocks.append(block)
-            texts.append(text)
+    texts = [" ".join("".join(block.parts).split()) for block in parser.blocks]
+    return [b for b, t in zip(parser.blocks, texts, strict=True) if t], [t for t in texts if t]
+
+
+def _word_places(text: str) -> list[int]:
+    """Where the distinct words of a text stand in a table of word odds."""
+    return list({zlib.crc32(w.encode("utf-8", "replace")) % WORD_PLACES for w in re.findall(r"\w+|©", text.lower())})
+
+
+def fit_word_odds(pages: DataFrame, html_col: str = "html", max_pages: int = 10_000, weights: BlockWeights = BlockWeights()) -> np.ndarray:
+    """How much each word speaks for content, in log odds, by the blocks whose tags or names tell.
+
+    Looks at about ``max_pages`` pages, drawn at random.  Words share ``WORD_PLACES`` places by hash.
+    Words that were not seen, and all words if there are no blocks of one of the kinds, have odds 0.
+    """
+    share = min(1.0, max_pages / max(1, pages.count()))
+    html = pages.select(F.col(f"`{html_col}`").cast("string").alias("html")).sample(share, seed=7)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, WORD_PLACES + 1), np.int64)  # the last place counts the blocks
+        for batch in batches:
+            for page in batch.column(0):
+                for block, text in zip(*_blocks(page.as_py(), weights), strict=True):
+                    if block.boilerplate or block.in_main:
+                        seen[int(not block.boilerplate), [*_word_places(text), WORD_PLACES]] += 1
+        places = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(seen[0, places]), pa.array(seen[1, places])], ["place", "boilerplate", "content"])
+
+    counts = html.mapInArrow(count, "place long, boilerplate long, content long").groupBy("place").agg(F.sum("boilerplate"), F.sum("content"))
+    seen = np.zeros((2, WORD_PLACES + 1))
+    for place, boilerplate, content in counts.collect():
+        seen[:, place] = boilerplate, content
+    blocks = seen[:, -1:]
+    if not blocks.all():
+        return np.zeros(WORD_PLACES, np.float32)
+    # Two further sightings, dealt as the blocks are, keep rare words near 0.
+    kinds = blocks / blocks.sum()
+    boilerplate, content = np.log(seen[:, :-1] + 2 * kinds) - np.log(kinds)
+    return (content - boilerplate).astype(np.float32)
+
+
+def main_text(html: str | None, weights: BlockWeights = BlockWeights(), word_odds: np.ndarray | None = None) -> str:
+    """The content blocks of a page, one a line."""
+    blocks, texts = _blocks(html, weights)
+    if word_odds is not None:
+        for block, text in zip(blocks, texts, strict=True):
+            if not (block.boilerplate or block.in_main):
+                block.odds += float(np.clip(word_odds[_word_places(text)].sum(), -weights.most_by_words, weights.most_by_words))
     gain = [b.odds + weights.links * min(1.0, b.linked / len(t)) + weights.per_100_chars * min(len(t), 400) / 100
             for b, t in zip(blocks, texts, strict=True)]
     edges, last = [], {}
@@ -262,9 +322,11 @@ def main_text(html: str | None, weights: BlockWeights = BlockWeights()) -> str:
     return "\n".join(t for t, keep in zip(texts, minimum_cut(gain, edges), strict=True) if keep)
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", weights: BlockWeights = BlockWeights()) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", weights: BlockWeights = BlockWeights(),
+                      word_odds: np.ndarray | None = None) -> DataFrame:
     """Replace ``html_col`` by the page's main text in ``text_col``; other columns stay.
 
+    ``word_odds`` come from :func:`fit_word_odds`; without them only tags and names tell what a block is.
     Null and empty pages have an empty text.  A column named ``text_col`` is replaced.
     """
     ready = pages.withColumn(text_col, F.col(f"`{html_col}`").cast("string"))
@@ -275,7 +337,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
             place = batch.schema.get_field_index(text_col)
             for at, to in row_blocks(batch.column(place)):
                 columns = batch.slice(at, to - at).columns
-                columns[place] = pa.array([main_text(x, weights) for x in columns[place].to_pylist()], batch.schema.field(place).type)
+                columns[place] = pa.array([main_text(x, weights, word_odds) for x in columns[place].to_pylist()], batch.schema.field(place).type)
                 yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
     return ready.mapInArrow(extract, T.StructType(ready.schema.fields))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from relgraph.llm.decontamination import find_contamination
 from relgraph.llm.near_duplicates import Similarity, near_duplicates
 from relgraph.llm.packing import pack_documents, with_checksum
-from relgraph.llm.page_text import extract_main_text
+from relgraph.llm.page_text import extract_main_text, fit_word_odds
 from relgraph.llm.repeated_passages import remove_repeated_passages
 from relgraph.llm.repetition import repetition_rules
 from relgraph.llm.surrogates import replace_personal_data
@@ -96,7 +96,8 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = "relgraph") ->
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
-    texts = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = extract_main_text(pages, word_odds=fit_word_odds(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from relgraph.llm.page_text import extract_main_text, main_text, minimum_cut
+from relgraph.llm.page_text import extract_main_text, fit_word_odds, main_text, minimum_cut
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
 <body class="with-sidebar"><header><h2>The Site</h2></header><nav><ul><li><a href="/a">Home<li><a href="/b">News</a></ul></nav>
@@ -32,6 +32,29 @@ def test_names_around_an_article_do_not_hide_it():
     assert main_text(f"<p>{'A long text without an article element. ' * 3}</p>{related}").count("\n") == 0
 
 
+def test_names_of_an_article_say_what_it_is_about():
+    for name in ("post tag-social", "category-related", "notice", "legal-news", "hentry"):
+        for around in ("{}", "<main>{}</main>"):
+            page = around.format(f"<article class='{name}'><p class='comment-lead'>It begins.</p><p>It goes on.</p><p class='ad'>Buy!</p></article>")
+            assert main_text(page) == "It begins.\nIt goes on.", (name, around)
+    assert main_text("<main><article><p>The text.</p></article><article class='comment'><p>A reader writes.</p></article></main>") == "The text."
+
+
+def test_words_tell_where_names_do_not(spark):
+    notes = ["We use cookies to improve your visit. Accept all cookies?", "© 2024 Site Ltd. All rights reserved.", "Ann wrote: thanks for sharing, reply to this comment"]
+    subjects = ["rivers", "mountains", "bridges", "engines", "painters"]
+    texts = [f"The history of {s} began in the year {1700 + i}, when people first wrote about them." for i, s in enumerate(subjects * 8)]
+    named = "<article><p>{}</p></article><div class='cookie'>{}</div><footer>{}</footer><div class='comments'>{}</div>"
+    pages = spark.createDataFrame([*((named.format(t, *notes),) for t in texts), (None,), ("",)], "html string")
+    odds = fit_word_odds(pages)
+    unnamed = "<div class='x1'>{1}</div><div><p>{0}</p><p>{0}</p></div><div class='x2'>{3}</div><div class='x3'>{2}</div>"
+    page = unnamed.format("The year when people began to write about bridges.", *notes)
+    assert main_text(page).count("\n") == 4
+    assert main_text(page, word_odds=odds) == "\n".join(["The year when people began to write about bridges."] * 2)
+    assert main_text("<p>Wholly unknown vocabulary</p>", word_odds=odds) == "Wholly unknown vocabulary"
+    assert not fit_word_odds(pages.limit(0)).any()
+
+
 def test_head_ends_where_the_body_begins():
     for start in ("<body><p>", "<p>", "<div>", "", "<img src='x'>"):
         assert main_text(f"<html><head><title>Site</title><meta charset='utf-8'><style>p {{}}</style>{start}The text") == "The text", start
