@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.numbering import number_rows
-from relgraph.operators import communities, cooccurrence, corpus, dictionary, export, lpa, mentions, stats
+from relgraph.operators import chapters, communities, cooccurrence, corpus, dictionary, export, lpa, mentions, stats
 from relgraph.operators.components import connected_components
 from relgraph.operators.pagerank import (RANK_SCHEMA, convergence_trace, pagerank, pagerank_until_converged,
                                          prepare_graph, rank_order)
@@ -99,6 +99,20 @@ def segmentation_gaps(spark: SparkSession, folder: str) -> DataFrame:
         .select(*LINE, F.col("raw_matches").cast("long"), "names")
 
 
+def raw_and_token_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that substring and token matching find in the same lines, before and after segmentation.
+
+    Shows whether a corpus must be segmented before it is mined.
+    """
+    g = CorpusGraph(spark, folder)
+    segmented = tables.read_segmented_lines(spark, folder)
+    raw = g.raw_mentions.join(segmented.select(*LINE), LINE, "left_semi")
+    tokens = mentions.token_mentions(segmented, g.names, LINE).join(g.corpus_lines.select(*LINE), LINE, "left_semi")
+    found = (raw.select(*LINE, "name", F.lit(1).alias("raw"), F.lit(0).alias("token"))
+             .unionByName(tokens.select(*LINE, "name", F.lit(0).alias("raw"), F.lit(1).alias("token"))))
+    return found.groupBy(*LINE, "name").agg(F.sum("raw").alias("raw_matches"), F.sum("token").alias("token_matches"))
+
+
 # -- the graph --
 
 def pair_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +151,12 @@ def block_cooccurrence(spark: SparkSession, folder: str, block_lines: int = 5) -
     return cooccurrence.normalize(cooccurrence.context_pairs(m, ["file_name", "block"], "blocks"), "blocks")
 
 
+def relationship_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """In which chapters two characters share lines, how many, and how many since they first met."""
+    g = CorpusGraph(spark, folder)
+    return chapters.pairs_by_chapter(g.token_mentions, chapters.heading_lines(g.corpus_lines))
+
+
 def raw_text_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     pairs = cooccurrence.context_pairs(CorpusGraph(spark, folder).raw_mentions, LINE)
     return cooccurrence.normalize(pairs)

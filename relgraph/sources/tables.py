@@ -3,6 +3,7 @@
 ``corpus_lines``  one row per delivered physical line of a novel file.
 ``name_list``     the character dictionary, one raw line per row.
 ``link_lines``    lines of stored adjacency-list files.
+``segmented_lines``  lines of unsegmented files after a word segmenter.
 ``documents``     free text documents, one text per row.
 ``lineitem``      order lines, used as a basket graph.
 """
@@ -64,6 +65,10 @@ def read_link_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "link_lines", LINK_LINES_SCHEMA)
 
 
+def read_segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "segmented_lines", LINK_LINES_SCHEMA)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents", DOCUMENTS_SCHEMA)
 
