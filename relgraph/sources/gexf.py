@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Characters that no XML document may hold.
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+
+
 def xml_escape(c) -> F.Column:
-    c = F.col(c) if isinstance(c, str) else c
+    """Text for an attribute; a replacement character stands for what XML can't hold."""
+    c = F.regexp_replace(c, _NOT_IN_XML, "\N{REPLACEMENT CHARACTER}")
     for raw, ent in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
         c = F.replace(c, F.lit(raw), F.lit(ent))
     return c

@@ -12,8 +12,9 @@ Layouts (columns in file order):
 ==================  =============================================
 
 ``neighbors`` is written as ``dst:weight`` entries separated by single spaces.
-In names a line feed is written as ``\\n``, a backslash as ``\\s`` and, where a row has
-more than one column, a tab as ``\\t``; reading undoes this.
+In names a line feed is written as ``\\n`` and, where a row has more than one column, a tab
+as ``\\t``.  A backslash stays as it is, unless an n, s or t follows: then it is written as
+``\\s``.  Reading undoes this.
 Doubles are written with enough digits to read back bit for bit.  Rows are
 written in the given order by a global sort, so the part files, taken in name
 order, hold the rows in that order.  Writing never overwrites: an existing
@@ -38,14 +39,14 @@ LAYOUTS = {
     "communities_ranks": [("id", T.StringType()), ("community", T.LongType()), ("rank", T.DoubleType())],
 }
 
-# What stands for a character in a name.  The backslash is escaped first and read last.
+# What stands for a character in a name.  The backslash is escaped first, where it could be misread, and read last.
 _ESCAPES = {"\\": "\\s", "\n": "\\n", "\t": "\\t"}
 
 
 def _escaped(name: F.Column, columns: int) -> F.Column:
-    for character, written in _ESCAPES.items():
-        if character != "\t" or columns > 1:
-            name = F.replace(name, F.lit(character), F.lit(written))
+    name = F.regexp_replace(name, r"\\(?=[nst])", r"\\s")
+    for character in "\n\t" if columns > 1 else "\n":
+        name = F.replace(name, F.lit(character), F.lit(_ESCAPES[character]))
     return name
 
 
