@@ -1,7 +1,7 @@
 """Find secrets in texts, with a random forest that sorts out false positives.
 
 One pattern proposes long words that mix letters and digits, another whatever is assigned
-to a name such as "password".  Most are no secrets: commit hashes, file names, ids.  The forest judges each by its length, its changes between kinds
+to a name such as "password" or stands before the host of an address.  Most are no secrets: commit hashes, file names, ids.  The forest judges each by its length, its changes between kinds
 of characters, how much of it is common words, whether it is part of a path, and the words
 around it.  It learns from findings that people have labelled.  All steps are DataFrame
 expressions and Spark's own forest; no Python runs on the executors.
@@ -28,7 +28,10 @@ _ASSIGNED = (rf"""(?<={_ASSIGNS}")[^"]*[^"\\]|(?<={_ASSIGNS}')[^']*[^'\\]|"""
              rf"""(?<={_ASSIGNS})[^\s;&,"'\\=:>{_HERE}](?:[^\s;&,]*[^\s;&,"')}}\].])?""")
 #: A run of 16 characters or more that has a letter and a digit.
 _LONG = r"(?=[A-Za-z+/_\-]*[0-9])(?=[0-9+/_\-]*[A-Za-z])[A-Za-z0-9+/_\-]{16,}"
-CANDIDATE = f"{_ASSIGNED}|{_LONG}"
+#: The password in an address such as scheme://user:password@host.
+_IN_ADDRESS = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]+(?=@)"
+_ADDRESS = r"://[^\s:/@]{0,64}:[^\s/@]+@"
+CANDIDATE = f"{_IN_ADDRESS}|{_ASSIGNED}|{_LONG}"
 #: Words that name a credential, and words that name a harmless id.
 _NAMES_SECRET = rf"{_CREDENTIAL}\W*$"
 _NAMES_ID = r"(?i)(commit|revision|rev|sha1|sha256|md5|checksum|digest|etag|uuid|guid|id|build|version|image|file)\W*$"
@@ -42,7 +45,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stands around it in its word, up to the next candidates), and the words before and after.  A passphrase with
     spaces is found by its first word, an unquoted value up to the first comma, semicolon or ampersand.
     """
-    found = id_and_text(docs, id_col, text_col).where(F.col("text").rlike(rf"{_CREDENTIAL}(?![A-Za-z0-9])|{_LONG}"))
+    found = id_and_text(docs, id_col, text_col).where(F.col("text").rlike(rf"{_CREDENTIAL}(?![A-Za-z0-9])|{_LONG}|{_ADDRESS}"))
     words = found.select("doc_id", F.split("text", r"\s+").alias("words")).select("doc_id", "words", F.posexplode("words").alias("word", "whole"))
     last, word = F.get("words", F.col("word") - 1), F.col("whole")
     # password: x, --password x, Bearer x (the parts of a long token count each), password = x and password =x
@@ -89,7 +92,7 @@ def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
         (F.col("in_words") / F.length(c)).alias("word_share"),
         (F.col("rest").rlike(r"://|\\|^\.{0,2}/|\s\.[A-Za-z]{2,5}\b") | c.rlike("/.*/")).cast("double").alias("in_path"),
         (F.col("rest").rlike(r"[=:]\W*\s") | F.col("before").rlike(r"[=:]\W*$")).cast("double").alias("assigned"),
-        label.rlike(_NAMES_SECRET).cast("double").alias("names_secret"), label.rlike(_NAMES_ID).cast("double").alias("names_id"))
+        (label.rlike(_NAMES_SECRET) | F.col("rest").rlike(r"://[^\s:/@]*: @")).cast("double").alias("names_secret"), label.rlike(_NAMES_ID).cast("double").alias("names_id"))
 
 
 def train_forest(findings: DataFrame, dictionary: DataFrame, max_findings: int = 50_000, trees: int = 40, depth: int = 8) -> PipelineModel:

@@ -40,6 +40,13 @@ _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-])")
 _BEFORE, _AFTER = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
 _IPV4 = r"(?<!\d)(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d)"
 _SSN = r"\d{3}-\d{2}-\d{4}"
+#: An account number with its country, as printed or in one piece; words in capitals may follow.
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Ranges of addresses that are no public hosts: first address and number of free bits.
+_RESERVED = [(0, 24), (10 << 24, 24), (100 << 24 | 64 << 16, 22), (127 << 24, 24), (169 << 24 | 254 << 16, 16), (172 << 24 | 16 << 16, 20),
+             (192 << 24 | 168 << 16, 16), (224 << 24, 29)]
+#: Addresses that mean the same on every machine: any, this one, all.
+_UNIVERSAL = {0, 127 << 24 | 1, (1 << 32) - 1}
 _NATIONAL = r"(?:\(\d{3}\) ?\d{3}[ -]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
 _GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])?"
 #: Where another number begins after a phone number.
@@ -138,11 +145,20 @@ class Surrogates:
         return f"{new[:at]}{-check % 10}{new[at + 1:]}"
 
     def address(self, text: str) -> str:
-        """Another public address; private and reserved ones point to nobody and stay."""
+        """Another address of the same range, public or private; those that mean the same everywhere stay."""
         value = int.from_bytes(bytes(map(int, text.split("."))), "big")
-        new = self.permuted(value, 1 << 32, "ipv4", _public) if _public(value) else value
+        if value in _UNIVERSAL:
+            return text
+        first, bits = _reserved(value) or (0, 32)
+        new = first + self.permuted(value - first, 1 << bits, f"ipv4 {first} {bits}",
+                                    lambda v: first + v not in _UNIVERSAL and (bits < 32 or not _reserved(v)))
         return ".".join(map(str, new.to_bytes(4, "big")))
 
+    def account(self, text: str) -> str:
+        """Another account number of the same country whose check digits are right too."""
+        new = text[:4] + self.digits(text[4:], f"account {text[:2]}")
+        return f"{new[:2]}{98 - _account_rest(f'{new[:2]}00{new[4:]}'):02d}{new[4:]}"
+
     def given_name(self, name: str) -> str:
         """The next name in the key's order of the list, so that none stays."""
         kind, at = self._place[name]
@@ -161,7 +177,7 @@ class Surrogates:
         return self.digits(text, "phone", code), plain[code:] if plain[:code] in ("", "1") else plain
 
     def numbers(self, text: str) -> list[tuple[int, int, str, str, str]]:
-        """Addresses, phone, social security and card numbers: begin, end, kind, surrogate and canonical value.
+        """Account numbers, addresses, phone, social security and card numbers: begin, end, kind, surrogate and canonical value.
 
         Each kind is searched by itself in what the kinds before it left, so neighbours don't hide one another.
         """
@@ -171,6 +187,14 @@ class Surrogates:
             found.append((begin, begin + len(value), kind, surrogate, canonical))
             return "\0" * len(value)
 
+        def accounts(m: re.Match[str]) -> str:
+            value = m[0]
+            while _account_rest(value) != 1:
+                value, space, _ = value.rpartition(" ")
+                if not space:
+                    return m[0]
+            return take(m.start(), value, "account", self.account(value), value.replace(" ", "")) + m[0][len(value):]
+
         def addresses(m: re.Match[str]) -> str:
             for one in _ADDRESS.finditer(m[0]):
                 if (new := self.address(one[0])) != one[0]:
@@ -183,7 +207,8 @@ class Surrogates:
                 take(m.start() + begin, value, "card", self.card(value), re.sub(r"\D", "", value))
             return m[0]
 
-        left = _ABROAD.sub(lambda m: take(m.start(), m[0], "phone", *self.phone(m[0])), text) if "+" in text else text
+        left = _ACCOUNT.sub(accounts, text)
+        left = _ABROAD.sub(lambda m: take(m.start(), m[0], "phone", *self.phone(m[0])), left) if "+" in text else left
         left = _ADDRESSES.sub(addresses, left)
         left = _SOCIAL.sub(lambda m: take(m.start(), m[0], "social security number", self.digits(m[0], "ssn"), m[0].replace("-", "")), left)
         left = _PHONE.sub(lambda m: take(m.start(), m[0], "phone", *self.phone(m[0])), left)
@@ -225,8 +250,15 @@ class Surrogates:
         return "".join([*out, text[at:]]), entities
 
 
-def _public(address: int) -> bool:
-    return 0 < address >> 24 < 224 and address >> 24 not in (10, 127)
+def _reserved(address: int) -> tuple[int, int] | None:
+    """The reserved range that holds an address, if any."""
+    return next(((first, bits) for first, bits in _RESERVED if address >> bits == first >> bits), None)
+
+
+def _account_rest(text: str) -> int:
+    """1 if the check digits of an account number are right."""
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4]) or 0) % 97
 
 
 def _card_places(digits: str) -> list[tuple[int, int]]:

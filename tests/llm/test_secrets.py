@@ -53,6 +53,12 @@ def test_values_assigned_to_a_credential_count_whatever_their_form(spark, docume
     assert sorted(found) == [(i, value) for i, value in enumerate(values * len(forms))]
 
 
+def test_passwords_in_addresses_count(spark, documents):
+    texts = ["use postgres://ann:tiger@db.example/x now", "url=amqp://:p!w=1@host", "see https://example.com:8080/a@b and http://ann@host", "at 10:30 mail ann:x@host"]
+    assert sorted((r.doc_id, r.candidate, r.rest) for r in find_candidates(documents(texts)).collect()) == [
+        (0, "tiger", "postgres://ann: @db.example/x"), (1, "p!w=1", "url=amqp://: @host")]
+
+
 def test_forest_judges_short_passwords(spark, documents):
     def rows(seed):
         short = [hashlib.sha1(f"{seed} {i}".encode()).hexdigest()[:9] for i in range(200)]

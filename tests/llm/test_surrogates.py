@@ -44,6 +44,24 @@ def test_neighbours_are_found_each_by_itself():
     assert S.replace(f"{address}-190.137.223.209")[0].startswith(f"{alone[address]}-") and len(S.replace(f"{address}-190.137.223.209")[1]) == 2
 
 
+def test_private_addresses_stay_private_but_change():
+    for network in ("10.", "192.168.", "127.", "169.254."):
+        found = {S.replace(f"host {network}{'0.' * (2 - network.count('.'))}{i}.7 is up")[0] for i in range(50)}
+        assert len(found) == 50 and all(x.startswith(f"host {network}") for x in found)
+    assert S.replace("from 127.0.0.1 to 0.0.0.0") == ("from 127.0.0.1 to 0.0.0.0", [])
+    assert all(not re.match(r"(10|127|192\.168)\.", S.address(f"8.8.{i}.8")) for i in range(200))
+
+
+def test_account_numbers_keep_country_and_check_digits():
+    for value in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NL91 ABNA 0417 1643 00"):
+        for after in ("", " OR NONE", ". 3 men"):
+            new, ((kind, surrogate, _),) = S.replace(f"Pay to {value}{after}")
+            assert new == f"Pay to {surrogate}{after}" and kind == "account" and surrogate[:2] == value[:2] and surrogate != value
+            plain = surrogate.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 and len(surrogate) == len(value)
+    assert S.replace("Part AB12 3456 7890 1234")[1] == []
+
+
 def test_names_keep_gender_script_and_coreference():
     new, _ = S.replace("Frau Maria Keller met Иван Петров. Keller left; Dr. Keller and Mr Smithe-Jones stayed. A keller is a cellar.")
     m = re.fullmatch(r"Frau (\w+) (\w+) met (\w+) (\w+)\. (\w+) left; Dr\. (\w+) and Mr (\w+-\w+) stayed\. A keller is a cellar\.", new)
@@ -59,7 +77,7 @@ def test_same_phone_in_two_forms_is_the_same_line():
 def test_no_two_originals_share_a_surrogate(spark, documents):
     random.seed(9)
     texts = [f"{random.choice('abc')}{random.randint(0, 30)}@x{i % 3}.example.org, 555-{i % 90 + 10}-{i:04d}, 38.0.{i % 250}.{i % 9}" for i in range(800)]
-    texts += ["", None, "clean text, nothing to do 2024-01-05 1.2.3 10.0.0.1"]
+    texts += ["", None, "clean text, nothing to do 2024-01-05 1.2.3 127.0.0.1"]
     rows = [*enumerate(texts), (None, texts[0]), (3, texts[3])]
     found = replace_personal_data(documents(rows).withColumnRenamed("lang", "entities"), "key").cache()
     assert found.columns == ["doc_id", "text", "entities", "source", "n_chars"] and found.count() == len(rows)
