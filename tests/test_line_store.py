@@ -33,3 +33,15 @@ def test_newer_copies_replace_older_ones(spark, tmp_path):
     assert store.last_batch() == 1
     mentions = sorted((r.line_no, r.pos, r.name) for r in store.current_mentions().collect())
     assert mentions == [(0, 0, "Ann"), (0, 1, "Cy"), (1, 0, "Bob"), (1, 1, "Cy")]
+
+
+def test_a_batch_looks_up_only_the_stretches_it_delivers_again(spark, tmp_path):
+    names = spark.createDataFrame([("Ann",), ("Bob",)], "name string")
+    store = LineStore(spark, str(tmp_path / "store"), names)
+    day1, day2 = datetime(2026, 1, 5), datetime(2026, 1, 6)
+    store.apply(rows(spark, [(f, n, "Ann Bob", day1) for f in ("a.txt", "b.txt") for n in range(10)]), 0)
+    again = rows(spark, [("a.txt", 3, "Ann", day2), ("a.txt", 5, "Ann Bob", day2), ("c.txt", 0, "Bob Ann", day2)])
+    looked_up = store.prior_stamps(1, again).collect()
+    assert sorted((r.file_name, r.line_no) for r in looked_up) == [("a.txt", 3), ("a.txt", 4), ("a.txt", 5)]
+    store.apply(again, 1)
+    assert pairs_of(store) == {("Ann", "Bob"): 20, ("Bob", "Ann"): 20}
