@@ -69,3 +69,12 @@ def test_rounds_on_large_graphs_leave_the_edges_in_place(spark, monkeypatch):
         assert plan(lpa.sync_round(lpa.VoteGraph(edges, "weight"), labels)).count("hashpartitioning(dst") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_labels_of_large_graphs_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(lpa, "BROADCAST_VERTICES", 0)
+    edges = spark.createDataFrame([("A", "B", 1.0), ("B", "A", 1.0)], "src string, dst string, weight double")
+    labels = spark.createDataFrame([("A", 1), ("B", 2)], "id string, label long")
+    voted = lpa.sync_round(lpa.VoteGraph(edges, "weight"), labels)
+    assert {tuple(r) for r in voted.collect()} == {("A", 2), ("B", 1)}
+    assert "Broadcast" not in voted._jdf.queryExecution().executedPlan().toString()
