@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from relgraph.operators import lpa, pagerank
+from relgraph.operators import lpa, mentions, pagerank
 from relgraph.plans import corpus_queries as cq
 
 
@@ -78,3 +78,13 @@ def test_labels_of_large_graphs_do_not_pass_through_the_driver(spark, monkeypatc
     voted = lpa.sync_round(lpa.VoteGraph(edges, "weight"), labels)
     assert {tuple(r) for r in voted.collect()} == {("A", 2), ("B", 1)}
     assert "Broadcast" not in voted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_raw_text_is_scanned_once(spark):
+    names = spark.createDataFrame([("Ann",), ("Anna",), ("\x01b",)], "name string")
+    # Made-up lines with control characters between and inside names.
+    lines = spark.createDataFrame([("f", 0, "\x02\x03Ann\x02Anna \x01bAn"), ("f", 1, "none\x02")], "file_name string, line_no long, line string")
+    found = mentions.raw_text_mentions(lines, names)
+    assert sorted((r.start, r.name) for r in found.collect()) == [(2, "Ann"), (6, "Anna"), (11, "\x01b")]
+    optimized = found._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("regexp_") == 1
