@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from relgraph.operators import lpa, mentions, pagerank
+from relgraph.operators import cooccurrence, lpa, mentions, pagerank
 from relgraph.plans import corpus_queries as cq
 
 
@@ -80,6 +80,14 @@ def test_labels_of_large_graphs_do_not_pass_through_the_driver(spark, monkeypatc
     assert "Broadcast" not in voted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_pairs_are_dealt_to_more_tasks(spark):
+    bought = spark.createDataFrame([(n % 9, str(n % 31)) for n in range(300)], "basket long, name string")
+    few = cooccurrence.context_pairs(bought, ["basket"])
+    many = cooccurrence.context_pairs(bought, ["basket"], pairs_per_task=100)
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert int(re.search(r"hashpartitioning\(src#\d+L?, (\d+)\)", plan(many))[1]) > 8
+
+
 def test_raw_text_is_scanned_once(spark):
     names = spark.createDataFrame([("Ann",), ("Anna",), ("\x01b",)], "name string")
     # Made-up lines with control characters between and inside names.
