@@ -80,6 +80,15 @@ def test_labels_of_large_graphs_do_not_pass_through_the_driver(spark, monkeypatc
     assert "Broadcast" not in voted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_ranks_of_large_graphs_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "BROADCAST_VERTICES", 0)
+    graph = pagerank.prepare_graph(spark.createDataFrame([("A", "B", 1.0), ("B", "A", 1.0)], "src string, dst string, weight double"))
+    ranks = pagerank.pagerank_step(graph, pagerank.initial_ranks(graph))
+    assert sorted(r.id for r in ranks.collect()) == ["A", "B"]
+    joins = ranks._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in joins and "Broadcast" not in joins and "SortMergeJoin" not in joins
+
+
 def test_many_pairs_are_dealt_to_more_tasks(spark):
     bought = spark.createDataFrame([(n % 9, str(n % 31)) for n in range(300)], "basket long, name string")
     few = cooccurrence.context_pairs(bought, ["basket"])
