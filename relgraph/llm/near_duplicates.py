@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,8 +50,10 @@ class Similarity:
 
 #: Bins of a sketch.
 _BINS = 384
-#: Documents of a bucket that one task compares with each other or with as many others.
-_TOGETHER = 4096
+#: Documents of a bucket, and their shingles, that one task compares with each other or with as many others.
+_TOGETHER, _SHINGLES_TOGETHER = 4096, 1 << 21
+#: Tells apart what is compared together: a bucket, or two blocks of a large one.
+_BUCKET = ["bucket", "low", "high"]
 _SKETCH = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("n_shingles", T.LongType()),
     T.StructField("set_a", T.LongType()), T.StructField("set_b", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
@@ -154,49 +156,86 @@ def _confirm(how: Similarity):
     return confirm
 
 
-def _nearest(how: Similarity, most: int):
-    """For each searching vertex its ``most`` nearest candidates in a bucket, by differing bins.
-
-    A vertex looks for heavier ones only, so each pair is found from one side, and only beyond
-    what it has been compared with before.  Vertices that are joined already aren't looked for.
-    """
-
-    def of_bucket(b: dict[str, np.ndarray], i: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        for some in np.array_split(i, len(i) * len(b["vertex"]) // (1 << 20) + 1):
-            v = {c: x[some, None] for c, x in b.items() if c not in ("bits", "bands")}
-            possible = ((v["component"] != b["component"]) & ((v["weight"] < b["weight"]) | (v["weight"] == b["weight"]) & (v["vertex"] < b["vertex"]))
-                        & (100 * np.minimum(v["size"], b["size"]) >= how.percent * np.maximum(v["size"], b["size"])))
-            if b["low"][0] != b["high"][0]:  # two blocks of a large bucket; each with itself is another group
-                possible &= v["block"] != b["block"]
-            i, j = np.nonzero(possible)
-            i = some[i]
-            differ = b["bits"][i] ^ b["bits"][j]
-            differ |= differ >> np.uint64(2)
-            differ |= differ >> np.uint64(1)
-            differ = np.bitwise_count(differ & _LOWEST).sum(1, dtype=np.int64)
-            beyond = (differ > b["seen"][i]) | (differ == b["seen"][i]) & (b["vertex"][j] > b["last"][i])
-            kept = beyond & (differ <= how.most_different_bins())
-            # A pair is found in the first bucket that it shares.
-            kept[kept] = (b["bands"][i[kept]] != b["bands"][j[kept]])[:, :b["band"][0]].all(1)
-            i, j, differ = i[kept], j[kept], differ[kept]
-            order = np.lexsort((b["vertex"][j], differ, i))
-            i, j, differ = i[order], j[order], differ[order]
-            kept = np.arange(len(i)) - np.searchsorted(i, i) < most
-            yield b["vertex"][i[kept]], b["vertex"][j[kept]], differ[kept]
-
-    def nearest(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(c, "ascending") for c in ("bucket", "low", "high")])
-        columns = {c: rows[c].to_numpy() for c in rows.column_names if c not in ("bits", "bands", "group")}
-        columns["bits"] = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
-        columns["bands"] = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        ends = np.flatnonzero(np.append(np.any([np.diff(columns[c]) != 0 for c in ("bucket", "low", "high")], axis=0), True)) + 1
-        found = [(np.zeros(0, np.int64),) * 3]
-        for at, to in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-            bucket = {c: x[at:to] for c, x in columns.items()}
-            found += of_bucket(bucket, np.flatnonzero(bucket["searches"]))
-        return pa.table(dict(zip(("vertex", "pivot", "differ"), (np.concatenate(x) for x in zip(*found, strict=True)), strict=True)))
-
-    return nearest
+def _candidates(how: Similarity, b: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a bucket that may be similar and aren't joined yet, each in the first bucket that it shares."""
+    n = len(b["vertex"])
+    for some in np.array_split(np.arange(n), n * n // (1 << 18) + 1):
+        v = {c: b[c][some, None] for c in ("vertex", "component", "size", "block")}
+        possible = ((v["component"] != b["component"]) & (v["vertex"] < b["vertex"])
+                    & (100 * np.minimum(v["size"], b["size"]) >= how.percent * np.maximum(v["size"], b["size"])))
+        if b["low"][0] != b["high"][0]:  # two blocks of a large bucket; each with itself is another group
+            possible &= v["block"] != b["block"]
+        i, j = np.nonzero(possible)
+        i = some[i]
+        differ = b["bits"][i] ^ b["bits"][j]
+        differ |= differ >> np.uint64(2)
+        differ |= differ >> np.uint64(1)
+        kept = np.bitwise_count(differ & _LOWEST).sum(1, dtype=np.int64) <= how.most_different_bins()
+        kept[kept] = (b["bands"][i[kept]] != b["bands"][j[kept]])[:, :b["band"][0]].all(1)
+        yield i[kept], j[kept]
+
+
+def _buckets(rows: pa.Table) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """The buckets, or pairs of blocks, in sorted rows: number of the first row, and columns."""
+    columns = {c: rows[c].to_numpy() for c in ("bucket", "band", "vertex", "component", "size", "block", "low", "high")}
+    columns["bits"] = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    columns["bands"] = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    ends = np.flatnonzero(np.append(np.any([np.diff(columns[c]) != 0 for c in _BUCKET], axis=0), True)) + 1
+    for at, to in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+        yield at, {c: x[at:to] for c, x in columns.items()}
+
+
+def _undecided(how: Similarity):
+    """Keeps the vertices of a bucket whose sketches leave open whether they are similar to another."""
+
+    def undecided(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in _BUCKET])
+        kept = np.zeros(len(rows), bool)
+        for at, bucket in _buckets(rows):
+            for pair in _candidates(how, bucket):
+                for end in pair:
+                    kept[at + end] = True
+        return rows.filter(pa.array(kept))
+
+    return undecided
+
+
+def _joining(how: Similarity):
+    """Compares the full sets of all candidates in a bucket; returns the links that join its vertices, not all there are."""
+
+    def joining(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in _BUCKET])
+        text = rows["text"].combine_chunks()
+        sets = [(at, *shingle_sets(text[at:to], how.shingle)) for at, to in row_blocks(text)]
+        size = np.bincount(np.concatenate([at + r for at, r, _ in sets]), minlength=len(rows))
+        first = np.cumsum(size) - size
+        shingles, number = np.unique(np.concatenate([h for _, _, h in sets]), return_inverse=True)
+        marked, links = np.zeros(len(shingles), bool), []
+        for at, bucket in _buckets(rows):
+            component = bucket["component"] = bucket["component"].copy()
+            for left, right in _candidates(how, bucket):
+                for i, others in zip(*_runs(left, right), strict=True):
+                    j = others[component[others] != component[i]]
+                    if not len(j):
+                        continue
+                    own, n = number[first[at + i]:first[at + i] + size[at + i]], size[at + j]
+                    start = np.cumsum(n) - n
+                    marked[own] = True
+                    shared = np.add.reduceat(marked[number[np.repeat(first[at + j] - start, n) + np.arange(n.sum())]], start, dtype=np.int64)
+                    marked[own] = False
+                    j = j[100 * shared >= how.percent * (len(own) + n - shared)]
+                    joined, one_of_each = np.unique(component[j], return_index=True)
+                    links += [(bucket["vertex"][i], v) for v in bucket["vertex"][j[one_of_each]]]
+                    component[np.isin(component, joined)] = component[i]
+        return pa.table(dict(zip(("vertex", "pivot"), np.array(links, np.int64).reshape(-1, 2).T, strict=True)))
+
+    return joining
+
+
+def _runs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of the sorted ``left``, and the part of ``right`` beside each."""
+    values, at = np.unique(left, return_index=True)
+    return values, np.split(right, at[1:]) if len(values) else []
 
 
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,9 +247,9 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
     and its component is null.  Rows that share an id are compared each by itself.
 
     Documents with equal sets are one vertex from the start.  A vertex is first compared with the
-    one that shares most buckets with others, which joins nearly all there is to join.  Those in
-    buckets with vertices they aren't joined to go on with the nearest of these, then with ever
-    more of them, until each pair that may be similar is joined or compared.
+    one that shares most buckets with others, which joins nearly all there is to join.  Then the
+    texts of those that may be similar to a vertex they aren't joined to are brought together by
+    bucket, and compared there.  So pairs are never rows, however many a large group has.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near-duplicates")
     source = id_and_text(docs, id_col, text_col)
@@ -219,57 +258,48 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
+    def texts_of(ids: DataFrame, name: str) -> DataFrame:
+        found = source.join(ids.select(F.col("vertex").alias("doc_id")).distinct(), "doc_id")
+        return stored(found.select(F.col("doc_id").alias("vertex"), "text").distinct(), name)
+
     sketched = stored(source.mapInArrow(_sketch(how), _SKETCH), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     vertices = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                 .agg(F.min("doc_id").alias("vertex"), F.any_value(F.struct("bands", "bits")).alias("s")))
-    members = vertices.select("vertex", F.posexplode("s.bands").alias("band", "bucket"))
+    members = vertices.select("vertex", "n_shingles", F.posexplode("s.bands").alias("band", "bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(members.join(crowded, "bucket"), "buckets")
     weights = buckets.groupBy("vertex").agg(F.sum("n").alias("weight"))
-    looks = stored(vertices.select("vertex", F.col("n_shingles").alias("size"), "s.bands", "s.bits").join(weights, "vertex"), "looks")
-
-    def link(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs whose full sets are similar; texts are fetched for these pairs alone."""
-        pairs = stored(pairs, f"pairs-{name}")
-        ends = pairs.select(F.explode(F.array("vertex", "pivot")).alias("doc_id")).distinct()
-        texts = stored(source.join(ends, "doc_id").select(F.col("doc_id").alias("vertex"), "text"), f"texts-{name}")
-        other = texts.select(F.col("vertex").alias("pivot"), F.col("text").alias("pivot_text"))
-        # Few texts may be in many pairs, which go to all tasks.
-        both = (pairs.join(texts, "vertex").join(other, "pivot").select("vertex", "pivot", "text", "pivot_text")
-                .repartition(shuffle_partitions(spark), "vertex", "pivot"))
-        return stored(both.mapInArrow(_confirm(how), "vertex long, pivot long"), f"links-{name}")
 
     heaviest = buckets.join(weights, "vertex").groupBy("bucket").agg(F.max(F.struct("weight", "vertex")).alias("p"))
-    links = link(buckets.join(heaviest, "bucket").where(F.col("vertex") != F.col("p.vertex"))
-                 .groupBy("vertex").agg(F.max("p").alias("p")).select("vertex", F.col("p.vertex").alias("pivot")), "0")
-    # Vertices that still search, and how far each has got: differing bins and id of the last one it was compared with.
-    searching = looks.select("vertex", F.lit(-1).cast("long").alias("seen"), F.lit(-1).cast("long").alias("last"))
-    turn, most, groups = 0, 1, shuffle_partitions(spark)
-    while True:
-        component = connected_components(links, "vertex", "pivot").withColumnRenamed("vertex", "member")
-        if searching.isEmpty():
-            break
-        joined = (buckets.join(component, F.col("vertex") == F.col("member"), "left").join(searching, "vertex", "left")
-                  .select("bucket", "band", "vertex", "n", F.coalesce("component", "vertex").alias("component"), F.col("seen").isNotNull().alias("searches"),
-                          *(F.coalesce(c, F.lit(-1)).cast("long").alias(c) for c in ("seen", "last"))))
-        # A bucket whose vertices are all joined, or of which none searches, has nothing left to compare.
-        unjoined = (joined.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max("searches").alias("s"))
-                    .where("s and a != b").select("bucket"))
-        blocks = F.floor(F.col("n") / _TOGETHER) + 1
-        seated = (joined.join(unjoined, "bucket").join(looks, "vertex")
-                  .withColumn("block", F.pmod(F.xxhash64("vertex"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-                  .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("n", "other")
-                  .withColumn("group", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(16 * groups))))
-        found = (seated.repartition(groups, "group").groupBy("group")
-                 .applyInArrow(_nearest(how, most), "vertex long, pivot long, differ long").distinct())
-        place = F.row_number().over(Window.partitionBy("vertex").orderBy("differ", "pivot"))
-        chosen = stored(found.withColumn("place", place).where(F.col("place") <= most), f"chosen-{turn}")
-        turn += 1
-        links = links.union(link(chosen.select("vertex", "pivot"), str(turn)))
-        # Who found fewer than asked for has been compared with all there are.
-        searching = chosen.where(F.col("place") == most).select("vertex", F.col("differ").alias("seen"), F.col("pivot").alias("last"))
-        most *= 32
+    pairs = stored(buckets.join(heaviest, "bucket").where(F.col("vertex") != F.col("p.vertex"))
+                   .groupBy("vertex").agg(F.max("p").alias("p")).select("vertex", F.col("p.vertex").alias("pivot")), "pairs")
+    texts = texts_of(pairs.select("vertex").union(pairs.select("pivot")), "texts")
+    other = texts.select(F.col("vertex").alias("pivot"), F.col("text").alias("pivot_text"))
+    # Few texts may be in many pairs, which go to all tasks.
+    groups = shuffle_partitions(spark)
+    both = pairs.join(texts, "vertex").join(other, "pivot").select("vertex", "pivot", "text", "pivot_text").repartition(groups, "vertex", "pivot")
+    links = stored(both.mapInArrow(_confirm(how), "vertex long, pivot long"), "links")
+
+    def by_group(seats: DataFrame):
+        return seats.repartition(groups, "group").groupBy("group")
+
+    component = connected_components(links, "vertex", "pivot").withColumnRenamed("vertex", "member")
+    joined = (buckets.join(component, F.col("vertex") == F.col("member"), "left")
+              .select("bucket", "band", "vertex", F.col("n_shingles").alias("size"), F.coalesce("component", "vertex").alias("component")))
+    # A bucket whose vertices are all joined has nothing left to compare.
+    blocks = F.floor(F.greatest(F.count("*") / _TOGETHER, F.sum("size") / _SHINGLES_TOGETHER)) + 1
+    unjoined = (joined.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), blocks.alias("blocks"))
+                .where("a != b").select("bucket", "blocks"))
+    looks = stored(vertices.join(weights, "vertex", "left_semi").select("vertex", "s.bands", "s.bits"), "looks")
+    seats = (joined.join(unjoined, "bucket").join(looks, "vertex")
+             .withColumn("block", F.pmod(F.xxhash64("vertex"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+             .withColumn("group", F.pmod(F.xxhash64(*_BUCKET), F.lit(16 * groups))))
+    undecided = stored(by_group(seats).applyInArrow(_undecided(how), seats.schema), "undecided")
+    compared = by_group(undecided.join(texts_of(undecided, "undecided-texts"), "vertex"))
+    links = links.union(stored(compared.applyInArrow(_joining(how), "vertex long, pivot long"), "more-links"))
+    component = connected_components(links, "vertex", "pivot").withColumnRenamed("vertex", "member")
     of_set = vertices.drop("s").join(component, F.col("vertex") == F.col("member"), "left").select(
         *same_set, F.coalesce("component", "vertex").alias("component"))
     return (sketched.select("doc_id", *same_set).join(of_set, same_set, "left")

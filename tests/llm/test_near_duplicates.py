@@ -53,6 +53,28 @@ def test_groups_equal_comparing_all_pairs(spark, documents):
         assert sorted(tuple(r) for r in found) == plain_groups(rows, how)
 
 
+def test_many_documents_just_below_the_threshold(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr("relgraph.llm.near_duplicates.scratch_folder", lambda *_: str(tmp_path))
+    random.seed(13)
+    form = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, edited(form, 4)) for i in range(200)]
+    how = Similarity(shingle=3, percent=85)
+    found = near_duplicates(documents(rows), how).collect()
+    assert sorted(tuple(r) for r in found) == plain_groups(rows, how)
+    # A document has a row for each of its buckets at most, not one for each document that it resembles.
+    stored = {p.name: spark.read.parquet(str(p)).count() for p in tmp_path.iterdir()}
+    assert stored and max(stored.values()) <= how.bands * len(rows), stored
+
+
+def test_large_buckets_are_compared_in_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr("relgraph.llm.near_duplicates._TOGETHER", 16)
+    random.seed(14)
+    form = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, edited(form, random.choice((2, 3, 4)))) for i in range(80)]
+    how = Similarity(shingle=3, percent=85)
+    assert sorted(tuple(r) for r in near_duplicates(documents(rows), how).collect()) == plain_groups(rows, how)
+
+
 def test_odd_rows_and_tables(spark, documents):
     text = "a text that stands here more than once"
     found = near_duplicates(documents([(5, text), (5, text), (None, text), (3, text), (9, None)])).collect()
