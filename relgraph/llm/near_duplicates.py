@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relgraph.functions.joins import may_match
 from relgraph.llm.encoding import id_and_text
 from relgraph.llm.words import SPACED_FOLDED, mix, ngrams, row_blocks, words
 from relgraph.operators.components import connected_components
@@ -250,6 +251,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
     one that shares most buckets with others, which joins nearly all there is to join.  Then the
     texts of those that may be similar to a vertex they aren't joined to are brought together by
     bucket, and compared there.  So pairs are never rows, however many a large group has.
+    Texts that are compared with none stay where they are, but for a few.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near-duplicates")
     source = id_and_text(docs, id_col, text_col)
@@ -259,7 +261,8 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), id_col: str
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     def texts_of(ids: DataFrame, name: str) -> DataFrame:
-        found = source.join(ids.select(F.col("vertex").alias("doc_id")).distinct(), "doc_id")
+        ids = ids.select(F.col("vertex").alias("doc_id")).distinct()
+        found = may_match(source, ids, "doc_id").join(ids, "doc_id")
         return stored(found.select(F.col("doc_id").alias("vertex"), "text").distinct(), name)
 
     sketched = stored(source.mapInArrow(_sketch(how), _SKETCH), "sketches")

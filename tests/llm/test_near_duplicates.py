@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from relgraph.functions.joins import may_match
 from relgraph.llm.near_duplicates import Similarity, near_duplicates, shingle_sets, sketches
 
 
@@ -75,6 +76,22 @@ def test_large_buckets_are_compared_in_blocks(spark, documents, monkeypatch):
     assert sorted(tuple(r) for r in near_duplicates(documents(rows), how).collect()) == plain_groups(rows, how)
 
 
+def test_texts_without_candidates_are_not_moved(spark, documents, monkeypatch):
+    moved = []
+
+    def watched(*args):
+        found = may_match(*args)
+        moved.append(found.count())
+        return found
+
+    monkeypatch.setattr("relgraph.llm.near_duplicates.may_match", watched)
+    random.seed(15)
+    texts = [" ".join(f"w{random.randint(0, 10**6)}" for _ in range(50)) for _ in range(400)]
+    found = near_duplicates(documents([*texts, texts[0] + " more"])).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(400, 0)]
+    assert 2 <= max(moved) < 60, moved
+
+
 def test_odd_rows_and_tables(spark, documents):
     text = "a text that stands here more than once"
     found = near_duplicates(documents([(5, text), (5, text), (None, text), (3, text), (9, None)])).collect()
