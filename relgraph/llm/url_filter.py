@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often allowed and blocked URLs have each stretch; reads text and allow."""
     for batch in batches:
         for allow in (True, False):
-            texts = batch.column(0).filter(batch.column(1) if allow else pa.compute.invert(batch.column(1)))
+            texts = batch.column(0).filter(batch.column(1) if allow else pc.invert(batch.column(1)))
             for _, place, keys in _grams(texts):
                 seen = keys[:, 1:].copy()
                 seen[0, place == 0] = 0  # the start is expected by nothing

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +64,7 @@ def _pack(grid: float):
 
 
 def _unpack(vectors: pa.Array, length: int) -> Iterator[np.ndarray]:
-    width = pa.compute.binary_length(vectors).to_numpy() // length
+    width = pc.binary_length(vectors).to_numpy() // length
     for of_width in np.unique(width).tolist():
         some = vectors.filter(pa.array(width == of_width))
         for at in range(0, len(some), max(_ENTRIES // length, 1)):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 
@@ -64,3 +68,10 @@ def test_too_few_vectors(spark):
 def test_entries_beyond_long(spark):
     found = whiten(spark.createDataFrame([(1, [1e300, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 2.0])], VECTORS), components=1).collect()
     assert len(found) == 3 and all(r.deviation is None for r in found)
+
+
+def test_a_new_python_process_unpacks_vectors():
+    """A task's process may have loaded nothing else that brings in Arrow's functions."""
+    code = "import pyarrow as pa; from relgraph.llm.whitening import _unpack; print([x.tolist() for x in _unpack(pa.array([bytes([1, 2])]), 2)])"
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert done.stdout.strip() == "[[[1, 2]]]", done.stderr
