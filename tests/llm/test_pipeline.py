@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from relgraph.functions.joins import may_match
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark, documents, corpus_folder):
@@ -36,3 +37,19 @@ def test_empty_tables(spark, documents, corpus_folder):
     folder = corpus_folder(documents=documents([]), labels=spark.createDataFrame([], "doc_id long, toxic int"),
                            benchmark=spark.createDataFrame([], "item_id long, text string"))
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_duplicates_are_dropped_without_moving_all_texts_to_compare(spark, documents, monkeypatch):
+    moved = []
+
+    def watched(*args):
+        found = may_match(*args)
+        moved.append(found.count())
+        return found
+
+    monkeypatch.setattr("relgraph.llm.near_duplicates.may_match", watched)
+    random.seed(32)
+    texts = [" ".join(f"word{random.randint(0, 10**6)}" for _ in range(50)) for _ in range(300)]
+    docs = documents([*texts, texts[0] + " more"])
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 300
+    assert 2 <= max(moved) < 50, moved
